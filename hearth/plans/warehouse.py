@@ -14,8 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.operators import incremental as inc
+from hearth.plans import budget as bud
 from hearth.plans import calendar as cal
+from hearth.plans import enrich
 from hearth.plans import finance as fin
+from hearth.plans import location as loc
+from hearth.plans import notes
+from hearth.plans import work_hours as wh
 from hearth.session import scratch_dir
 from hearth.sources.sinks import publish, published_path
 from hearth.sources.tables import read_table
@@ -133,3 +139,217 @@ def build_unmatched_receipts(spark: SparkSession, root: str) -> DataFrame:
     postings = staged_postings(spark, root)
     receipts = staged_receipts(spark, root)
     return fin.unmatched_receipts(receipts, fin.match_receipts(receipts, postings))
+
+
+# ---------------------------------------------------------------- budget
+
+
+def staged_budget(spark: SparkSession, root: str) -> DataFrame:
+    return bud.stage_budget(_raw(spark, root, "budget_sheet"))
+
+
+def build_stage_budget(spark: SparkSession, root: str) -> DataFrame:
+    return staged_budget(spark, root)
+
+
+def build_stage_budget_pages(spark: SparkSession, root: str) -> DataFrame:
+    return bud.stage_budget_pages(_raw(spark, root, "budget_pages"))
+
+
+def build_fct_budget(spark: SparkSession, root: str) -> DataFrame:
+    return bud.fct_budget(staged_budget(spark, root))
+
+
+def _budget_report(spark: SparkSession, root: str) -> DataFrame:
+    dim_cal = cal.dim_calendar(cal.calendar_from_tables(spark, root))
+    return bud.budget_report(
+        bud.fct_budget(staged_budget(spark, root)), dim_cal, fin.dim_category(staged_postings(spark, root))
+    )
+
+
+def build_budget_report(spark: SparkSession, root: str) -> DataFrame:
+    """The published monthly budget."""
+    return publish(_budget_report(spark, root), published_path(spark, "budget"))
+
+
+def build_budget_vs_actuals(spark: SparkSession, root: str) -> DataFrame:
+    return bud.budget_vs_actuals(staged_budget(spark, root), staged_postings(spark, root))
+
+
+# ---------------------------------------------------------------- location
+
+
+def staged_positions(spark: SparkSession, root: str, entity: str = loc.TRACKED_DEVICE) -> DataFrame:
+    return loc.stage_positions(_raw(spark, root, "device_states"), entity)
+
+
+def build_stage_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged positions of the tracked device, stored; a batch replaces the
+    stored rows of its coordinate pairs (the first run stores everything)."""
+    path = scratch_dir(spark, "stage-positions")
+    staged_positions(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_fct_positions(spark: SparkSession, root: str) -> DataFrame:
+    return loc.fct_positions(staged_positions(spark, root))
+
+
+def build_fct_positions_by_device(spark: SparkSession, root: str) -> DataFrame:
+    return loc.fct_positions_by_device(_raw(spark, root, "device_states"))
+
+
+def build_step_distance(spark: SparkSession, root: str) -> DataFrame:
+    return loc.step_distance(staged_positions(spark, root))
+
+
+def build_time_per_place(spark: SparkSession, root: str) -> DataFrame:
+    return loc.time_per_place(loc.fct_positions(staged_positions(spark, root)))
+
+
+def _locations(spark: SparkSession, root: str) -> DataFrame:
+    return loc.dim_location(staged_positions(spark, root), _raw(spark, root, "geo_addresses"))
+
+
+def build_locations_report(spark: SparkSession, root: str) -> DataFrame:
+    """The published location dimension (the input of address enrichment)."""
+    return publish(_locations(spark, root), published_path(spark, "location"))
+
+
+def _positions_report(spark: SparkSession, root: str) -> DataFrame:
+    facts = loc.fct_positions(staged_positions(spark, root))
+    dim_cal = cal.dim_calendar(cal.calendar_from_tables(spark, root))
+    return loc.positions_report(facts, _locations(spark, root), dim_cal, cal.dim_time(spark))
+
+
+def build_positions_report(spark: SparkSession, root: str) -> DataFrame:
+    """The published positions."""
+    return publish(_positions_report(spark, root), published_path(spark, "positions"))
+
+
+def build_nearest_address(spark: SparkSession, root: str) -> DataFrame:
+    return loc.nearest_address(staged_positions(spark, root), _raw(spark, root, "address_points"))
+
+
+def build_geofence_labels(spark: SparkSession, root: str) -> DataFrame:
+    return loc.geofence_labels(staged_positions(spark, root), _raw(spark, root, "zones"))
+
+
+def build_pending_points(spark: SparkSession, root: str) -> DataFrame:
+    return loc.pending_points(staged_positions(spark, root), _raw(spark, root, "geo_addresses"))
+
+
+def build_stage_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return _raw(spark, root, "geo_addresses")
+
+
+def build_stage_zones(spark: SparkSession, root: str) -> DataFrame:
+    return _raw(spark, root, "zones").select("id", "name", "latitude", "longitude", "radius")
+
+
+def build_positions_keyed_replace(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Stage the states landed before ``cutoff`` as the stored table, then
+    merge the later states in as a batch keyed on the coordinate pair; the
+    merge is written to a new folder."""
+    states = _raw(spark, root, "device_states")
+    stored_path = scratch_dir(spark, "positions-stored")
+    loc.stage_positions(states.where(F.col("load_date") < F.lit(cutoff))).write.parquet(stored_path)
+    batch = loc.stage_positions(states.where(F.col("load_date") >= F.lit(cutoff)))
+    merged_path = scratch_dir(spark, "positions-merged")
+    loc.merge_positions(spark.read.parquet(stored_path), batch).write.parquet(merged_path)
+    return spark.read.parquet(merged_path)
+
+
+def build_missing_days(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 20)) -> DataFrame:
+    return inc.missing_days(_raw(spark, root, "device_states").select("load_date"), "load_date", as_of, 30)
+
+
+def build_address_lookup_load(spark: SparkSession, root: str, run_day: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Resolve the tracked points that have no lookup yet by their nearest
+    registered address and append them, as the run day's partition, to a
+    copy of the lookups; returns the appended lookups."""
+    lookups_path = scratch_dir(spark, "address-lookups")
+    _raw(spark, root, "geo_addresses").write.partitionBy("lookup_date").parquet(lookups_path)
+    return enrich.enrich_addresses(
+        spark, staged_positions(spark, root), lookups_path, _raw(spark, root, "address_points"), run_day
+    )
+
+
+# ---------------------------------------------------------------- work hours
+
+
+def _cells(spark: SparkSession, root: str) -> DataFrame:
+    return _raw(spark, root, "hour_cells")
+
+
+def build_consultancy_hours_detail(spark: SparkSession, root: str) -> DataFrame:
+    return wh.section_detail(_cells(spark, root), "consultancy")
+
+
+def build_presales_hours_detail(spark: SparkSession, root: str) -> DataFrame:
+    return wh.section_detail(_cells(spark, root), "presales")
+
+
+def build_development_hours_detail(spark: SparkSession, root: str) -> DataFrame:
+    return wh.section_detail(_cells(spark, root), "development")
+
+
+def build_management_hours_detail(spark: SparkSession, root: str) -> DataFrame:
+    return wh.section_detail(_cells(spark, root), "management")
+
+
+def build_stage_vacation_hours(spark: SparkSession, root: str) -> DataFrame:
+    return wh.stage_vacation_hours(_cells(spark, root))
+
+
+def build_fct_vacation_days(spark: SparkSession, root: str) -> DataFrame:
+    return wh.fct_vacation_days(wh.stage_vacation_hours(_cells(spark, root)))
+
+
+def _vacation_report(spark: SparkSession, root: str) -> DataFrame:
+    facts = wh.fct_vacation_days(wh.stage_vacation_hours(_cells(spark, root)))
+    return wh.vacation_report(facts, cal.dim_calendar(cal.calendar_from_tables(spark, root)))
+
+
+def build_vacation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The published December vacation days, by date."""
+    return publish(_vacation_report(spark, root), published_path(spark, "vacation_days")).orderBy("date_actual")
+
+
+# ---------------------------------------------------------------- notes
+
+
+def build_stage_commits(spark: SparkSession, root: str) -> DataFrame:
+    return notes.stage_commits(_raw(spark, root, "note_commits"))
+
+
+def build_diff_lines(spark: SparkSession, root: str) -> DataFrame:
+    return notes.diff_lines(_raw(spark, root, "note_files"))
+
+
+def build_done_lines(spark: SparkSession, root: str) -> DataFrame:
+    return notes.done_lines(_raw(spark, root, "note_files"))
+
+
+# ---------------------------------------------------------------- bookmarks
+
+
+def build_high_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Latest landing or record time stored per incrementally loaded source."""
+    return inc.watermarks_table(
+        spark,
+        [
+            ("store_receipts", f"{root}/store_receipts.parquet", F.col("archive_modified_at"), True),
+            ("hour_cells", f"{root}/hour_cells.parquet", F.col("object_modified_at"), True),
+            ("note_commits", f"{root}/note_commits.parquet", F.col("committer_date"), False),
+            (
+                "device_states",
+                f"{root}/device_states.parquet",
+                F.make_timestamp(
+                    F.year("load_date"), F.month("load_date"), F.dayofmonth("load_date"),
+                    F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
+                ),
+                False,
+            ),
+        ],
+    )

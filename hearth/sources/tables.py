@@ -64,3 +64,16 @@ def scan_union_by_name(spark: SparkSession, paths: Sequence[str], target: Struct
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``, or an empty table of ``schema`` when nothing
+    has been written there yet.  Other read failures propagate."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
