@@ -31,10 +31,14 @@ ADDRESS_FIELDS = [
 ]
 
 # Position order: time, then coordinates, then the remaining columns.
-POSITION_ORDER = [F.col(c).asc_nulls_last() for c in [
+POSITION_ORDER_COLUMNS = [
     "create_at", "latitude_degrees", "longitude_degrees", "location", "course_degrees",
     "speed_meters_per_second", "altitude_meters", "gps_accuracy_meters", "vertical_accuracy_meters",
-]]
+]
+
+
+def position_order():
+    return [F.col(c).asc_nulls_last() for c in POSITION_ORDER_COLUMNS]
 
 
 def _attr(name: str):
@@ -100,7 +104,7 @@ def fct_positions(positions: DataFrame) -> DataFrame:
     """Position facts in time order; ``duration_minutes`` counts minute
     boundaries since the previous fix (NULL on the first) and is credited
     to the later fix."""
-    scanned = ordered_scan(positions, POSITION_ORDER, lags={"_prev_at": "create_at"})
+    scanned = ordered_scan(positions, position_order(), lags={"_prev_at": "create_at"})
     return _facts(scanned, [])
 
 
@@ -108,14 +112,14 @@ def fct_positions_by_device(states: DataFrame, prefix: str = "device_tracker.")
     """Position facts of every tracker at once; the previous fix is the
     previous one of the same device."""
     pos = unpack_states(states.where(F.col("entity_id").startswith(prefix)))
-    scanned = ordered_scan(pos, POSITION_ORDER, by=["entity_id"], lags={"_prev_at": "create_at"})
+    scanned = ordered_scan(pos, position_order(), by=["entity_id"], lags={"_prev_at": "create_at"})
     return _facts(scanned, ["entity_id"])
 
 
 def step_distance(positions: DataFrame) -> DataFrame:
     """Metres from the previous fix's point (haversine), NULL on the first."""
     scanned = ordered_scan(
-        positions, POSITION_ORDER, lags={"_plat": "latitude_degrees", "_plon": "longitude_degrees"}
+        positions, position_order(), lags={"_plat": "latitude_degrees", "_plon": "longitude_degrees"}
     )
     return scanned.select(
         "create_at",
