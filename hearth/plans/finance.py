@@ -96,9 +96,9 @@ def newest_receipts(raw: DataFrame) -> DataFrame:
     return newest_version(raw, ["receiptId"], ["archive_modified_at", "source_archive"])
 
 
-def type_receipts(raw: DataFrame) -> DataFrame:
-    """Snake-case, typed receipt headers (32 columns); the purchase time is
-    converted to UTC wall-clock."""
+def type_receipts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Snake-case, typed receipt headers (32 columns, plus ``keep``); the
+    purchase time is converted to UTC wall-clock."""
     cols = []
     for src, out, kind in RECEIPT_HEADER:
         c = F.col(src)
@@ -107,7 +107,7 @@ def type_receipts(raw: DataFrame) -> DataFrame:
         elif kind is not None:
             c = c.cast(kind)
         cols.append(c.alias(out))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def stage_receipts(raw: DataFrame) -> DataFrame:

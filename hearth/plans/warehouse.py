@@ -353,3 +353,57 @@ def build_high_watermarks(spark: SparkSession, root: str) -> DataFrame:
             ),
         ],
     )
+
+
+# ---------------------------------------------------------------- whole build
+
+# Published tables of the warehouse and the jobs that compute them.
+PUBLISHED = {
+    "actuals": _actuals,
+    "budget": _budget_report,
+    "location": _locations,
+    "positions": _positions_report,
+    "vacation_days": _vacation_report,
+}
+
+
+def build_warehouse(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Rebuild the staged tables, marts and the five published tables from
+    the raw tables under ``root`` into ``out_root`` and return one row per
+    written table with its row count (each count a distributed aggregate)."""
+    staged = {
+        "stage_postings": lambda: staged_postings(spark, root),
+        "stage_receipts": lambda: staged_receipts(spark, root),
+        "stage_receipt_lines": lambda: fin.stage_receipt_lines(_raw(spark, root, "store_receipts")).drop("receipt_line"),
+        "stage_budget": lambda: staged_budget(spark, root),
+        "stage_budget_pages": lambda: bud.stage_budget_pages(_raw(spark, root, "budget_pages")),
+        "stage_positions": lambda: staged_positions(spark, root),
+        "stage_addresses": lambda: build_stage_addresses(spark, root),
+        "stage_zones": lambda: build_stage_zones(spark, root),
+        "stage_vacation_hours": lambda: wh.stage_vacation_hours(_cells(spark, root)),
+        "stage_commits": lambda: build_stage_commits(spark, root),
+        "done_lines": lambda: build_done_lines(spark, root),
+        "stage_calendar": lambda: cal.calendar_from_tables(spark, root),
+        "dim_calendar": lambda: cal.dim_calendar(cal.calendar_from_tables(spark, root)),
+        "dim_time": lambda: cal.dim_time(spark),
+        "dim_category": lambda: build_dim_category(spark, root),
+        "receipt_matches": lambda: build_receipt_matches(spark, root),
+        "fct_postings": lambda: _fct_postings(spark, root),
+        "fct_budget": lambda: build_fct_budget(spark, root),
+        "fct_positions": lambda: build_fct_positions(spark, root),
+        "fct_vacation_days": lambda: build_fct_vacation_days(spark, root),
+    }
+    counts = []
+    for name, make in list(staged.items()) + [(f"published_{k}", (lambda f=f: f(spark, root))) for k, f in PUBLISHED.items()]:
+        path = f"{out_root.rstrip('/')}/{name}"
+        make().write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def build_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild everything from the raw tables into a fresh folder."""
+    return build_warehouse(spark, root, scratch_dir(spark, "warehouse"))
