@@ -21,7 +21,7 @@ from hearth.session import cut_lineage
 
 # Cell sizes in degrees tried in turn by the nearest-neighbour search; the last
 # one puts every place in one cell of the 3 x 3 block, so it always answers.
-NEAREST_LEVELS = (0.002, 0.008, 0.032, 0.128, 0.512, 2.048, 8.192, 32.768, 360.0)
+NEAREST_LEVELS = (0.004, 0.032, 0.256, 2.048, 16.384, 360.0)
 
 
 def _edge_radius(lat, lon, cy, cx, cell: float):
@@ -68,9 +68,9 @@ def nearest(
         F.col(place_id).alias("_pid"), F.col(alat).alias("_alat"), F.col(alon).alias("_alon")
     ).where(F.col("_alat").isNotNull() & F.col("_alon").isNotNull())
     found = []
+    pending = cut_lineage(pending)
     for i, cell in enumerate(levels):
         last = i == len(levels) - 1
-        pending = cut_lineage(pending)
         if pending.isEmpty():
             break
         cells = pl.select("*", F.floor(F.col("_alat") / cell).alias("_cy"), F.floor(F.col("_alon") / cell).alias("_cx"))
@@ -94,9 +94,12 @@ def nearest(
         )
         best = best_per_key(cand, ["_plat", "_plon", "_py", "_px"], ["_d", "_pid"], ["_d", "_pid"])
         safe = _edge_radius(F.col("_plat"), F.col("_plon"), F.col("_py"), F.col("_px"), cell)
-        ok = best.where(F.lit(last) | (F.col("_d") < safe)).select("_plat", "_plon", "_pid", "_d")
+        # One materialised result per level: the accepted answers feed the
+        # output and the rest of the points the next level, without recomputing the join.
+        ok = cut_lineage(best.where(F.lit(last) | (F.col("_d") < safe)).select("_plat", "_plon", "_pid", "_d"))
         found.append(ok)
-        pending = pending.join(ok.select("_plat", "_plon"), ["_plat", "_plon"], "left_anti")
+        if not last:
+            pending = cut_lineage(pending.join(ok.select("_plat", "_plon"), ["_plat", "_plon"], "left_anti"))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

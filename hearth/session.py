@@ -60,6 +60,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)
-    so later stages neither recompute it nor depend on lost executors."""
+    so later stages neither recompute it nor depend on lost executors.
+
+    The rows are cached while the checkpoint is written, because writing a
+    reliable checkpoint runs the plan a second time otherwise."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
