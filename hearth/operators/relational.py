@@ -24,31 +24,39 @@ def left_lookup(
 ) -> DataFrame:
     """Left join that fetches ``columns`` (output name -> lookup column).
 
-    Rows whose key has a NULL part can never match, so they bypass the join:
-    in a shuffle join they would all hash to one task, and a key that is
-    mostly NULL (an optional reference) would put most of the table there.
-    Repeated lookup keys multiply rows, as in any left join.  ``broadcast`` is
-    only for lookups whose size is bounded by construction.
+    Rows whose key has a NULL part can never match.  In a shuffle join they
+    would all hash to one task, and a key that is mostly NULL (an optional
+    link such as a counter posting) would put most of the table there, so
+    such rows get a salted stand-in key spread over many tasks and a flag
+    that no lookup row carries.  Repeated lookup keys multiply rows, as in
+    any left join.  ``broadcast`` is only for lookups whose size is bounded
+    by construction; a broadcast join needs no salting.
     """
     right = lookup.select(
         *[F.col(r).alias(f"_lk{i}") for i, r in enumerate(right_keys)],
         *[F.col(src).alias(out) for out, src in columns.items()],
     )
     if broadcast:
-        right = F.broadcast(right)
-    has_key = F.lit(True)
+        cond = None
+        for i, k in enumerate(left_keys):
+            c = df[k] == right[f"_lk{i}"]
+            cond = c if cond is None else cond & c
+        joined = df.join(F.broadcast(right), cond, "left")
+        return joined.drop(*[f"_lk{i}" for i in range(len(right_keys))])
+    has_null = F.lit(False)
     for k in left_keys:
-        has_key = has_key & F.col(k).isNotNull()
-    keyed = df.where(has_key)
-    unkeyed = df.where(~has_key)
-    cond = None
+        has_null = has_null | F.col(k).isNull()
+    types = {f.name: f.dataType for f in df.schema.fields}
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8192))
+    left = df.withColumn("_lj_null", has_null)
     for i, k in enumerate(left_keys):
-        c = keyed[k] == F.col(f"_lk{i}")
-        cond = c if cond is None else cond & c
-    joined = keyed.join(right, cond, "left").drop(*[f"_lk{i}" for i in range(len(right_keys))])
-    types = {f.name: f.dataType for f in right.schema.fields}
-    filled = unkeyed.select("*", *[F.lit(None).cast(types[out]).alias(out) for out in columns])
-    return joined.unionByName(filled)
+        left = left.withColumn(f"_lj{i}", F.when(F.col("_lj_null"), salt.cast(types[k])).otherwise(F.col(k)))
+    right = right.withColumn("_lk_null", F.lit(False))
+    cond = left["_lj_null"] == right["_lk_null"]
+    for i in range(len(left_keys)):
+        cond = cond & (left[f"_lj{i}"] == right[f"_lk{i}"])
+    joined = left.join(right, cond, "left")
+    return joined.drop("_lj_null", "_lk_null", *[f"_lj{i}" for i in range(len(left_keys))], *[f"_lk{i}" for i in range(len(right_keys))])
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str], keep: Sequence[str]) -> DataFrame:
