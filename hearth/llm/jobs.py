@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import contamination, packing, quality_model, simhash, substrings, suffixes
+from hearth.llm import contamination, licences, packing, quality_model, quality_rules, simhash, substrings, suffixes, token_files, toxicity
 from hearth.llm.samples import is_held_out
+from hearth.session import scratch_dir
 from hearth.sources.tables import read_table
 
 #: Documents whose ids leave this rest (divisor, rest) never teach a model.
 QUALITY_HELD_OUT = (3, 1)
+TOXICITY_HELD_OUT = (4, 2)
 
 
 def _tokenizers() -> str:
@@ -71,3 +73,30 @@ def quality_predictions(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that a document repeats from earlier ones."""
     return suffixes.passages(read_table(spark, tables, "documents"), least=50)
+
+
+def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all documents as token files and describes each from what is
+    read back."""
+    path = scratch_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables, "documents"), path, _tokenizers(), end_id=2)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def licence_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licences.licence_notices(read_table(spark, tables, "documents"))
+
+
+def toxicity_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document by a recurrent network."""
+    docs = read_table(spark, tables, "documents")
+    model = toxicity.train(docs, read_table(spark, tables, "labels"), held_out=TOXICITY_HELD_OUT)
+    scores = docs.select(F.col("doc_id").cast("long").alias("doc_id"), toxicity.toxicity_score(docs, model).alias("score"))
+    return scores.select("doc_id", is_held_out("doc_id", TOXICITY_HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Repetition figures of every document, and whether the rules keep it."""
+    return quality_rules.judged(read_table(spark, tables, "documents"))

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from unicodedata import normalize
 
 import numpy as np
 import tiktoken
@@ -43,20 +44,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
-#: Ends a piece within the merge table; the byte never occurs in UTF-8 text
-#: that takes this way.
-_END, _NEXT = "\x01", "\n"
-_PIECES = re.compile(r"('s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+)")
-#: Distinct words whose ids a worker remembers.
-MEMORY = 1_000_000
+#: Pieces that end a run of letters: each gets a space on both sides.
+_APART = re.compile(r"('s|'t|'re|'ve|'m|'ll|'d|[0-9]|(?:[^\w\s]|_)+)")
+_PUNCTUATION, _OTHER = re.compile(r"([^\w\s]+)"), re.compile("['0-9_]")
+#: Characters whose case, form or class Python and the vocabulary's own rules
+#: may see differently; texts that hold one are left to the library.
+_UNSURE = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0130\u0250-\u200f\u2028-\U0010ffff]")
 
 
 class WordEncoder:
     """Ids by a vocabulary with word ends, which drops white space.
 
-    As no piece crosses white space, each distinct word is encoded once and
-    looked up afterwards.  Words of plain ASCII go through the merge table, all
-    others through the ``tokenizers`` library itself."""
+    Pieces are set apart by single spaces, and the space after a piece plays
+    the part of the word end in the merge table.  Texts with characters from
+    outside the European scripts go through the ``tokenizers`` library."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -65,56 +66,28 @@ class WordEncoder:
         self.library.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        letter, end = _byte_letters(), _END.encode()
+        letter = _byte_letters()
 
         def spelled(token: str) -> bytes:
-            body, last = (token[:-4], end) if token.endswith("</w>") and len(token) > 4 else (token, b"")
-            return bytes(letter[c] for c in body) + last
+            ends = token.endswith("</w>") and len(token) > 4
+            return bytes(letter[c] for c in (token[:-4] if ends else token)) + b" " * ends
 
-        merged = [a + b for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"])]
+        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         singles = [bytes([b]) for b in range(256)]
-        ordered = [*singles, *(s + end for s in singles), *map(spelled, merged)]
         ranks: dict[bytes, int] = {}
-        for token in ordered:
+        for token in (*singles, *(s + b" " for s in singles), *(spelled(a + b) for a, b in merges)):
             ranks.setdefault(token, len(ranks))
         ids = {spelled(t): k for t, k in model["vocab"].items() if t.endswith("</w>") or all(c in letter for c in t)}
         self.to_id = np.array([ids.get(t, 0) for t in ranks], np.uint32)
-        self.next = ranks[_NEXT.encode()]
-        self.merge = tiktoken.Encoding("words", pat_str=f"[^{_END}{_NEXT}]+{_END}|{_NEXT}", mergeable_ranks=ranks, special_tokens={})
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids, self.start = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w.isascii() and b"\x01" not in w and not w[:1].isspace() and not any(28 <= c <= 31 for c in w) for w in words]
-        fast = [w for w, p in zip(words, plain) if p]
-        slow = [w for w, p in zip(words, plain) if not p]
-        marked = _PIECES.sub(rf"\1{_END}", _NEXT.join(w.decode().lower() for w in fast) + _NEXT) if fast else ""
-        ranks = np.array(self.merge.encode_ordinary(marked), np.int64)
-        ends = np.flatnonzero(ranks == self.next)
-        sizes = np.diff(np.r_[-1, ends]) - 1 if len(ends) else np.empty(0, np.int64)
-        rest = [e.ids for e in self.library.encode_batch([w.decode() for w in slow], add_special_tokens=False)]
-        new = np.concatenate([self.to_id[ranks[ranks != self.next]], *(np.array(x, np.uint32) for x in rest)])
-        for word in (*fast, *slow):
-            self.number[word] = len(self.number)
-        self.ids = np.concatenate([self.ids, new])
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([*sizes.tolist(), *map(len, rest)], dtype=np.int64)])
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text."""
-        if len(self.number) > MEMORY:
-            self.forget()
-        split = [t.split() for t in texts]
-        if new := set().union(*split).difference(self.number):
-            self._learn(sorted(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            first, size = self.start[at], self.start[at + 1] - self.start[at]
-            out.append(self.ids[np.arange(int(size.sum())) + np.repeat(first - (np.cumsum(size) - size), size)])
-        return out
+        self.merge = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: bytes) -> np.ndarray:
+        plain = text.decode()
+        if _UNSURE.search(plain):
+            return np.array(self.library.encode(plain, add_special_tokens=False).ids, np.uint32)
+        spaced = " ".join(normalize("NFC", plain).lower().split()) + " "
+        apart = _APART if _OTHER.search(spaced) else _PUNCTUATION
+        return self.to_id[np.array(self.merge.encode_ordinary(apart.sub(r" \1 ", spaced)), np.int64)]
 
 
 def word_encoder(tokenizer_dir: str, name: str = "word_bpe_49k.json") -> WordEncoder:
