@@ -107,7 +107,7 @@ ORDINARY = [
 #: Every feature of the model holds one of these words.
 TELLING = (
     "licensed license licence licenced released spdx copyright reserved redistribution permission permitted gnu gpl lgpl bsd mit apache mozilla mpl creative "
-    "commons cc cc0 domain waived reproduced noncommercial sharealike redistribute"
+    "commons cc cc0 nc sa domain waived reproduced noncommercial sharealike redistribute"
 ).split()
 NONE, UNKNOWN = "none", "unknown"
 CLASSES = [NONE, UNKNOWN, *NOTICES]

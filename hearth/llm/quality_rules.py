@@ -42,8 +42,8 @@ def class_counts(text: bytes) -> np.ndarray:
 
 def word_counts(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
     """Counts of the common words, then of the others by length."""
-    at = [common.get(w, -min(len(w), LONGEST)) for w in words]
-    return np.bincount(np.where(np.array(at, np.int64) < 0, COMMON - 1 - np.array(at, np.int64), at), minlength=COMMON + LONGEST)
+    at = np.array([common.get(w, -min(len(w), LONGEST)) for w in words], np.int64)
+    return np.bincount(np.where(at < 0, COMMON - 1 - at, at), minlength=COMMON + LONGEST)
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> float:

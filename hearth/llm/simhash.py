@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.components import components
-from hearth.llm.text import blocks, id_and_text, id_array, ids_of
+from hearth.llm.spans import versioned
+from hearth.llm.text import blocks, whole_rows
 from hearth.session import cut_lineage
 
 BITS = 64
@@ -55,14 +56,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """``(doc_id, bits)``: the fingerprint of every row as a signed long."""
+    """``(doc_id, version, bits)``: the fingerprint of every row as a signed
+    long; ``version`` tells rows of one id apart by their text."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             found = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": id_array(ids_of(batch)), "bits": found.view(np.int64)})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "version": batch.column("version"), "bits": found.view(np.int64)})
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(scan, "doc_id long, bits long")
+    return versioned(docs, id_col, text_col).mapInArrow(scan, "doc_id long, version int, bits long")
 
 
 def block_masks(count: int, max_bits: int) -> list[int]:
@@ -183,6 +185,16 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """Every fingerprinted row with the ``root`` and smallest id of its group."""
+    found = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
+    nodes = found.groupBy("bits").agg(F.min("doc_id").alias("low"))
+    groups = components(near_links(nodes.select("bits"), max_bits), "a", "b")
+    named = nodes.join(groups, nodes["bits"] == groups["node"], "left").select("bits", "low", F.coalesce("component", "bits").alias("root"))
+    lowest = named.groupBy("root").agg(F.min("low").alias("component_id"))
+    return found.join(named.join(lowest, "root").drop("low"), "bits")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs``.
 
@@ -192,22 +204,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are grouped too, but never name a group that has other ids.  An empty
     table gives an empty result.
     """
-    found = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
-    nodes = found.groupBy("bits").agg(F.min("doc_id").alias("low"))
-    groups = components(near_links(nodes.select("bits"), max_bits), "a", "b")
-    named = nodes.join(groups, nodes["bits"] == groups["node"], "left").select("bits", "low", F.coalesce("component", "bits").alias("root"))
-    lowest = named.groupBy("root").agg(F.min("low").alias("component_id"))
-    named = named.join(lowest, "root").select("bits", "component_id")
-    return found.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = _grouped(docs, id_col, text_col, shingle, max_bits)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` without near-copies: of every group the document
     with the smallest id stays, with all its columns.  If several rows carry
-    that id, one of them stays; so does one of a group without any id."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    held = docs.join(kept, docs[id_col].cast("long").eqNullSafe(kept["doc_id"]), "inner").select(*[docs[c] for c in docs.columns], "_rows")
-    alone = held.where("_rows = 1").drop("_rows")
-    repeated = held.where("_rows > 1").drop("_rows").dropDuplicates([id_col])
-    return alone.unionByName(repeated)
+    that id, one of them stays; a row with a NULL id only stays if its group
+    has no other."""
+    groups = _grouped(docs, id_col, text_col, shingle, max_bits).groupBy("root", "doc_id", "version").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "rows")).alias("first")
+    kept = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"), F.col("first.rows").alias("_rows"))
+    rows = versioned(docs, id_col, text_col, whole=True).drop("text")
+    held = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["version"] == kept["_version"]))
+    repeated = held.where("_rows > 1").dropDuplicates(["doc_id", "version"])
+    return whole_rows(held.where("_rows = 1").unionByName(repeated))

@@ -102,7 +102,7 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert sorted(map(str, got)) == sorted(f"Row(doc_id={i}, fingerprint='{x:016x}', component_id={lowest[g]})" for (i, x), g in zip(rows, group))
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({x for x in lowest.values() if x is not None})
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, lowest.values()))
     assert simhash.near_duplicates(nothing).count() == 0
 
 
