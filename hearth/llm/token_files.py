@@ -40,8 +40,9 @@ def train_dictionary(docs: DataFrame, tokenizer_dir: str, end_id: int) -> bytes:
     """A dictionary from the ids of the ``SAMPLE`` documents with the smallest
     hashes, 20,000 characters of each at most.  A sample that is too small to
     train on gives an empty dictionary."""
-    order = F.xxhash64("doc_id", "text")
-    rows = docs.select(order.alias("k"), F.substring("text", 1, 20_000).alias("t")).orderBy("k", "t").limit(SAMPLE).collect()
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("k"), F.substring("text", 1, 20_000).alias("t"))
+    last = keyed.select("k").orderBy("k").limit(SAMPLE).agg(F.max("k")).first()[0]
+    rows = keyed.where(F.col("k") <= F.lit(last)).groupBy("k").agg(F.min("t").alias("t")).orderBy("k").collect() if last is not None else []
     samples = [_ids(bytes(r["t"]).decode(errors="ignore").encode(), tokenizer_dir, end_id).tobytes() for r in rows]
     if sum(map(len, samples)) < 10 * DICTIONARY_BYTES or len(samples) < 100:
         return b""
