@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.llm.text import blocks, window_hashes, word_hashes
+from hearth.session import cut_lineage
 
 #: Common words of each language, and letters up to which word lengths count.
 COMMON, LONGEST = 50, 12
@@ -122,7 +123,8 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
             if out:
                 yield pa.record_batch(dict(zip(("lang", "kind", "item", "times"), map(pa.array, zip(*out)))))
 
-    counted = rows.mapInArrow(count, "lang string, kind string, item binary, times long").groupBy("lang", "kind", "item").agg(F.sum("times").alias("times"))
+    counts = rows.mapInArrow(count, "lang string, kind string, item binary, times long")
+    counted = cut_lineage(counts.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times")))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("times"), "item"))
     few = counted.withColumn("place", place).where(F.col("place") <= COMMON)
     sizes = counted.where("kind = 'length'").groupBy("lang").agg(F.sum("times").alias("size")).orderBy(F.desc("size"), "lang").limit(1000)
