@@ -43,6 +43,31 @@ from hearth.llm.text import blocks, window_hashes
 RUN = 3
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Compressed bytes of whole numbers, all lowest bytes first."""
+    size = numbers.dtype.itemsize
+    return zstandard.ZstdCompressor(level=3).compress(numbers.view(np.uint8).reshape(-1, size).T.tobytes())
+
+
+def _from_planes(content: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+
+def squeezed(words: np.ndarray) -> bytes:
+    """Word hashes, cut to 56 bits, in little room: the steps between the
+    distinct ones in order, and for every word its place among them."""
+    distinct, place = np.unique(words >> np.uint64(8), return_inverse=True)
+    steps = _planes(np.diff(distinct, prepend=np.uint64(0)).astype("<u8"))
+    return len(steps).to_bytes(4, "little") + steps + _planes(place.astype("<u4"))
+
+
+def unsqueezed(content: bytes) -> np.ndarray:
+    """The cut hashes that ``squeezed`` was given."""
+    end = 4 + int.from_bytes(content[:4], "little")
+    return np.cumsum(_from_planes(content[4:end], "<u8"), dtype=np.uint64)[_from_planes(content[end:], "<u4")]
+
+
 def _super_kmers(w: Words, window: int, buckets: int) -> Iterator[dict]:
     """Spans settled within the block, without words, and the packed strings
     of the windows that other blocks have to judge, one row a bucket."""
@@ -63,9 +88,8 @@ def _super_kmers(w: Words, window: int, buckets: int) -> Iterator[dict]:
     order = np.argsort(bucket, kind="stable")
     start, length, bucket = start[order], length[order], bucket[order]
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else bucket
-    packer = zstandard.ZstdCompressor(level=1)
     for a, b in zip(cuts, np.r_[cuts[1:], len(bucket)]):
-        yield packed(int(bucket[a]), w, start[a:b], length[a:b], packer.compress(w.hashes[spread(start[a:b], length[a:b])].tobytes()))
+        yield packed(int(bucket[a]), w, start[a:b], length[a:b], squeezed(w.hashes[spread(start[a:b], length[a:b])]))
 
 
 def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) -> DataFrame:
@@ -84,8 +108,7 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) ->
         held = []
         for doc_id, version, start, length, content in unpacked(batches):
             if content:
-                words = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint64)
-                held.append((doc_id, version, start, length, words))
+                held.append((doc_id, version, start, length, unsqueezed(content)))
             else:
                 yield span_batch(doc_id, version, start, length)
         if not held:
