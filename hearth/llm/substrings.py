@@ -40,7 +40,10 @@ from hearth.llm.spans import (
 from hearth.llm.text import blocks, window_hashes
 
 #: Words of the runs among which a window's minimiser is found.
-RUN = 3
+RUN = 2
+#: Bits cut from a word's hash on its way.  Two windows that differ in one word
+#: are taken for equal with a chance of 1 in 2 ** 52.
+CUT = np.uint64(12)
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -54,18 +57,21 @@ def _from_planes(content: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
-def squeezed(words: np.ndarray) -> bytes:
-    """Word hashes, cut to 56 bits, in little room: the steps between the
-    distinct ones in order, and for every word its place among them."""
-    distinct, place = np.unique(words >> np.uint64(8), return_inverse=True)
-    steps = _planes(np.diff(distinct, prepend=np.uint64(0)).astype("<u8"))
-    return len(steps).to_bytes(4, "little") + steps + _planes(place.astype("<u4"))
+def squeezed(words: np.ndarray, *places: np.ndarray) -> bytes:
+    """Word hashes and the places they come from in little room: the steps
+    between the distinct hashes in order, and each word's rank among them."""
+    distinct, rank = np.unique(words >> CUT, return_inverse=True)
+    parts = [np.diff(distinct, prepend=np.uint64(0)), rank.astype(np.uint32), *places]
+    packed_parts = [_planes(np.ascontiguousarray(p)) for p in parts]
+    return np.array([*map(len, packed_parts)], "<u4").tobytes() + b"".join(packed_parts)
 
 
-def unsqueezed(content: bytes) -> np.ndarray:
-    """The cut hashes that ``squeezed`` was given."""
-    end = 4 + int.from_bytes(content[:4], "little")
-    return np.cumsum(_from_planes(content[4:end], "<u8"), dtype=np.uint64)[_from_planes(content[end:], "<u4")]
+def unsqueezed(content: bytes, *kinds: str) -> list[np.ndarray]:
+    """The cut hashes, and the places, whose types are ``kinds``."""
+    count = 2 + len(kinds)
+    ends = 4 * count + np.cumsum([0, *np.frombuffer(content, "<u4", count)], dtype=np.int64)
+    steps, rank, *places = (_from_planes(content[a:b], k) for a, b, k in zip(ends, ends[1:], ("<u8", "<u4", *kinds)))
+    return [*places, np.cumsum(steps, dtype=np.uint64)[rank]]
 
 
 def _super_kmers(w: Words, window: int, buckets: int) -> Iterator[dict]:
@@ -89,7 +95,10 @@ def _super_kmers(w: Words, window: int, buckets: int) -> Iterator[dict]:
     start, length, bucket = start[order], length[order], bucket[order]
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else bucket
     for a, b in zip(cuts, np.r_[cuts[1:], len(bucket)]):
-        yield packed(int(bucket[a]), w, start[a:b], length[a:b], squeezed(w.hashes[spread(start[a:b], length[a:b])]))
+        row = packed(int(bucket[a]), w, start[a:b], length[a:b], b"")
+        places = [row[c] for c in ("doc_id", "version", "start", "length")]
+        content = squeezed(w.hashes[spread(start[a:b], length[a:b])], *places)
+        yield packed(int(bucket[a]), w, start[:0], length[:0], content)
 
 
 def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) -> DataFrame:
@@ -108,7 +117,7 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) ->
         held = []
         for doc_id, version, start, length, content in unpacked(batches):
             if content:
-                held.append((doc_id, version, start, length, unsqueezed(content)))
+                held.append(unsqueezed(content, "<i8", "<i4", "<i4", "<i4"))
             else:
                 yield span_batch(doc_id, version, start, length)
         if not held:
