@@ -156,13 +156,13 @@ def clock_labels(ts) -> dict[str, Column]:
     }
 
 
+#: First hour of each part of the day; what lies before the first is night.
+PARTS_OF_DAY = {5: "morning", 12: "noon", 18: "evening", 23: "night"}
+
+
 def time_of_day(hour) -> Column:
-    """Part of the day of an hour: night 23-4, morning 5-11, noon 12-17,
-    evening 18-22 (first matching range wins)."""
-    h = _col(hour)
-    return (
-        F.when((h >= 23) | (h < 5), "night")
-        .when((h >= 5) & (h < 12), "morning")
-        .when((h >= 9) & (h < 18), "noon")
-        .when((h >= 18) & (h < 23), "evening")
-    )
+    """Part of the day that an hour lies in; NULL for a NULL hour."""
+    h, part = _col(hour), F.lit("night")
+    for first, name in PARTS_OF_DAY.items():
+        part = F.when(h >= first, name).otherwise(part)
+    return F.when(h.isNotNull(), part)

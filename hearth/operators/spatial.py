@@ -100,7 +100,8 @@ def nearest(
         found.append(ok)
         if not last:
             pending = cut_lineage(pending.join(ok.select("_plat", "_plon"), ["_plat", "_plon"], "left_anti"))
-    out = found[0]
+    # Without points or places there is nothing to find.
+    out = found[0] if found else pending.crossJoin(pl.limit(0)).select("_plat", "_plon", "_pid", F.lit(0.0).alias("_d"))
     for f in found[1:]:
         out = out.unionByName(f)
     return out.select(

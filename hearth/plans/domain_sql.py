@@ -380,8 +380,9 @@ named AS (
     SELECT d.object_name, b.section, d.row_idx, h.value AS header, d.value
     FROM latest d
     JOIN bounds b ON b.object_name = d.object_name AND d.row_idx BETWEEN b.first_row AND b.last_row
-    JOIN latest h ON h.object_name = d.object_name AND h.row_idx = b.header_row AND h.col_idx = d.col_idx
-    WHERE d.value IS NOT NULL AND h.value IS NOT NULL AND b.section <> 'overview'
+    LEFT JOIN latest h ON h.object_name = d.object_name AND h.row_idx = b.header_row AND h.col_idx = d.col_idx
+         AND h.value IS NOT NULL
+    WHERE b.section <> 'overview'
 )"""
 )
 

@@ -122,7 +122,9 @@ def _actuals(spark: SparkSession, root: str, spec: fin.LedgerSpec = fin.LedgerSp
 def build_actuals(spark: SparkSession, root: str) -> DataFrame:
     """The published ledger of the household account, newest first."""
     stored = publish(_actuals(spark, root), published_path(spark, "actuals"))
-    return stored.orderBy(F.col("date_actual").desc_nulls_last(), F.col("balance").desc())
+    # The ledger's own order, reversed: each balance follows from the next row's.
+    rest = [F.col(c).desc_nulls_first() for c in fin.LEDGER_COLUMNS if c != "date_actual"]
+    return stored.orderBy(F.col("date_actual").desc_nulls_last(), *rest)
 
 
 def build_all_accounts_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +376,7 @@ def build_warehouse(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     staged = {
         "stage_postings": lambda: staged_postings(spark, root),
         "stage_receipts": lambda: staged_receipts(spark, root),
-        "stage_receipt_lines": lambda: fin.stage_receipt_lines(_raw(spark, root, "store_receipts")).drop("receipt_line"),
+        "stage_receipt_lines": lambda: fin.stage_receipt_lines(_raw(spark, root, "store_receipts")),
         "stage_budget": lambda: staged_budget(spark, root),
         "stage_budget_pages": lambda: bud.stage_budget_pages(_raw(spark, root, "budget_pages")),
         "stage_positions": lambda: staged_positions(spark, root),

@@ -216,3 +216,72 @@ def test_scan_prunes_columns(spark):
     df = fin.stage_postings(spark.read.parquet(support.sf_dir("sf0.001") + "/bank_postings.parquet")).select("posting_id", "amount")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<Id:string,Amount:double>" in plan
+
+
+def test_all_members_of_an_archive_are_read(spark, tmp_path):
+    import zipfile
+
+    from hearth.sources.ingest import read_zip_members
+
+    with zipfile.ZipFile(tmp_path / "made-up.zip", "w") as archive:  # made up for the test
+        for name in ("receipts-1.json", "receipts-2.json", "other.json"):
+            archive.writestr(name, "[]")
+    rows = read_zip_members(spark, str(tmp_path), [r"receipts-.*\.json"]).collect()
+    assert sorted(r.member for r in rows) == ["receipts-1.json", "receipts-2.json"]
+
+
+def test_watermark_text_is_utc_wherever_python_runs(monkeypatch):
+    import datetime as dt
+    import time
+
+    from hearth.plans.loads import _utc_text
+
+    monkeypatch.setenv("TZ", "Europe/Copenhagen")
+    time.tzset()
+    try:
+        assert _utc_text(dt.datetime(2024, 7, 1, 12)) == "2024-07-01T10:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_bank_export_reads_long_form_and_refuses_broken_files(spark, tmp_path):
+    import json
+
+    from hearth.plans.loads import load_bank_export
+
+    raw = f"{tmp_path}/raw"
+    records = [{"Id": "1", "Amount": 2.5}, {"Id": "2", "Amount": -1.0}]  # made up for the test
+    (tmp_path / "long.json").write_text(json.dumps(records, indent=2))
+    load_bank_export(spark, f"{tmp_path}/long.json", raw)
+    (tmp_path / "broken.json").write_text('[{"Id":\n "3", ')
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        load_bank_export(spark, f"{tmp_path}/broken.json", raw)
+    assert sorted((r.Id, r.Amount) for r in spark.read.parquet(raw).collect()) == [("1", 2.5), ("2", -1.0)]
+
+
+def test_nearest_address_of_no_points_is_empty(spark):
+    from hearth.operators.spatial import nearest
+
+    points = spark.createDataFrame([], "latitude_degrees double, longitude_degrees double")
+    places = spark.createDataFrame([(1, 55.0, 11.0)], "address_id long, latitude double, longitude double")
+    assert nearest(points, places).count() == 0
+
+
+def test_leap_day_holiday_only_falls_in_leap_years(spark):
+    from hearth.plans.calendar import holiday_dates
+
+    rules = spark.createDataFrame(
+        [("Leap Day", 2, 29, None, None, None)], "name string, month int, day int, easter_offset int, first_year int, last_year int"
+    )
+    assert [r.year for r in holiday_dates(rules, 2023, 2028).orderBy("year").collect()] == [2024, 2028]
+
+
+def test_ledger_is_published_newest_first_in_its_own_order(spark):
+    from support import sf_dir
+
+    from hearth.plans.warehouse import build_actuals
+
+    rows = [r for r in build_actuals(spark, sf_dir("sf0.001")).collect() if r.date_actual]
+    assert len(rows) > 100
+    assert all(newer.balance == older.balance + newer.amount for newer, older in zip(rows, rows[1:]))
