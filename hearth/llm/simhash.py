@@ -28,7 +28,9 @@ from hearth.session import cut_lineage
 
 BITS = 64
 #: Fingerprints that a bucket holds on average before more blocks are used.
-BUCKET_FILL = 32
+#: Comparing that many costs about as much as the further copies that a finer
+#: choice of blocks sends.
+BUCKET_FILL = 512
 #: Fingerprints of one bucket that one task compares; a larger bucket is dealt
 #: out as pairs of parts of this size.
 BUCKET_PART = 50_000
