@@ -101,6 +101,16 @@ def _super_kmers(w: Words, window: int, buckets: int) -> Iterator[dict]:
         yield packed(int(bucket[a]), w, start[:0], length[:0], content)
 
 
+def _unpacked_windows(content: bytes, window: int) -> tuple[np.ndarray, ...]:
+    """Id, version, start and two hashes of every window in packed strings."""
+    doc_id, version, start, length, words = unsqueezed(content, "<i8", "<i4", "<i4", "<i4")
+    owner = np.repeat(np.arange(len(length)), length)
+    at = np.flatnonzero(within_one(owner, window))
+    kmer, first = owner[at], np.cumsum(length, dtype=np.int64) - length
+    check = (window_hashes(words, window, 1)[at] >> np.uint64(32)).astype(np.uint32)
+    return doc_id[kmer], version[kmer], (start[kmer] + at - first[kmer]).astype(np.int32), window_hashes(words, window)[at], check
+
+
 def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) -> DataFrame:
     """``(doc_id, version, start, length)``: word spans made of windows that
     also start in a document with a smaller id.  ``docs`` comes from
@@ -114,25 +124,20 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) ->
                 yield packed_batch(row)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for doc_id, version, start, length, content in unpacked(batches):
-            if content:
-                held.append(unsqueezed(content, "<i8", "<i4", "<i4", "<i4"))
-            else:
-                yield span_batch(doc_id, version, start, length)
-        if not held:
-            return
-        doc_id, version, start, length, words = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        owner = np.repeat(np.arange(len(length)), length)
-        at = np.flatnonzero(within_one(owner, window))
-        own = owner[at]
-        seen = held_earlier(window_hashes(words, window)[at], window_hashes(words, window, 1)[at], doc_id[own])
-        at, own = at[seen], own[seen]
-        a, b = runs(at, own)
-        kmer = own[a]
-        first = np.cumsum(length, dtype=np.int64) - length
-        yield span_batch(doc_id[kmer], version[kmer], start[kmer] + at[a] - first[kmer], at[b] - at[a] + window)
+        held: dict[int, list] = {}
+        for batch in batches:
+            for bucket, (doc_id, version, start, length, content) in zip(batch.column("bucket").to_pylist(), unpacked([batch])):
+                if content:
+                    held.setdefault(bucket, []).append(_unpacked_windows(content, window))
+                else:
+                    yield span_batch(doc_id, version, start, length)
+        while held:  # one bucket after another, so that sorting needs little memory
+            doc_id, version, start, key, check = (np.concatenate(x) for x in zip(*held.popitem()[1]))
+            again = np.flatnonzero(held_earlier(key, check, doc_id))
+            if len(again):
+                doc_id, version, start = doc_id[again], version[again], start[again].astype(np.int64)
+                a, b = runs(start, doc_id)
+                yield span_batch(doc_id[a], version[a], start[a], start[b] - start[a] + window)
 
     return docs.mapInArrow(split, PACKED).repartition(buckets, "bucket").mapInArrow(judge, SPANS)
 
