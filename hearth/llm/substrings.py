@@ -42,8 +42,8 @@ from hearth.llm.text import blocks, window_hashes
 #: Words of the runs among which a window's minimiser is found.
 RUN = 2
 #: Bits cut from a word's hash on its way.  Two windows that differ in one word
-#: are taken for equal with a chance of 1 in 2 ** 52.
-CUT = np.uint64(12)
+#: are taken for equal with a chance of 1 in 2 ** 44.
+CUT = np.uint64(20)
 
 
 def _planes(numbers: np.ndarray) -> bytes:
