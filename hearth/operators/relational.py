@@ -21,6 +21,7 @@ def left_lookup(
     columns: dict[str, str],
     *,
     broadcast: bool = False,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left join that fetches ``columns`` (output name -> lookup column).
 
@@ -30,7 +31,8 @@ def left_lookup(
     such rows get a salted stand-in key spread over many tasks and a flag
     that no lookup row carries.  Repeated lookup keys multiply rows, as in
     any left join.  ``broadcast`` is only for lookups whose size is bounded
-    by construction; a broadcast join needs no salting.
+    by construction; a broadcast join needs no salting.  ``salt_by`` names a
+    row id to salt from, so that a plan need not read every column for it.
     """
     right = lookup.select(
         *[F.col(r).alias(f"_lk{i}") for i, r in enumerate(right_keys)],
@@ -47,7 +49,7 @@ def left_lookup(
     for k in left_keys:
         has_null = has_null | F.col(k).isNull()
     types = {f.name: f.dataType for f in df.schema.fields}
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8192))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by or df.columns]), F.lit(8192))
     left = df.withColumn("_lj_null", has_null)
     for i, k in enumerate(left_keys):
         left = left.withColumn(f"_lj{i}", F.when(F.col("_lj_null"), salt.cast(types[k])).otherwise(F.col(k)))

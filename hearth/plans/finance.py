@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import day_boundaries, micros_of_day, utc_wall_clock, wall_clock
@@ -119,8 +119,12 @@ def stage_receipt_lines(raw: DataFrame) -> DataFrame:
     """One row per item line of each kept receipt; NULL or empty line lists
     give no row.  The product name is lower-cased; the whole line is kept.
     Sorted newest purchase first."""
-    kept = newest_receipts(raw)
-    lines = kept.select(
+    return receipt_lines(newest_receipts(raw)).orderBy(F.col("purchase_datetime").desc_nulls_last())
+
+
+def receipt_lines(receipts: DataFrame) -> DataFrame:
+    """Typed item lines of raw receipts, one row each."""
+    lines = receipts.select(
         F.col("receiptId").alias("receipt_id"),
         utc_wall_clock("purchaseDateTimeString").alias("purchase_datetime"),
         F.col("merchant_name"),
@@ -136,11 +140,54 @@ def stage_receipt_lines(raw: DataFrame) -> DataFrame:
         F.col("receipt_line.itemPrice.amount").cast("double").alias("price"),
         F.col("receipt_line.totalPrice.amount").cast("double").alias("total_price"),
         "receipt_line",
-    ).orderBy(F.col("purchase_datetime").desc_nulls_last())
+    )
+
+
+def product_price_history(raw: DataFrame) -> DataFrame:
+    """What each product costs from month to month: purchases, lowest, highest
+    and average price, and the average of its latest earlier month.  A receipt
+    stored twice in its archive counts once, equal lines of a receipt each."""
+    lines = receipt_lines(newest_receipts(raw).dropDuplicates(["receiptId"]))
+    months = (
+        lines.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())
+        .groupBy("product_name", F.date_format("purchase_datetime", "yyyy-MM").alias("month"))
+        .agg(
+            F.count("*").alias("purchases"),
+            F.min("price").alias("lowest_price"),
+            F.max("price").alias("highest_price"),
+            F.avg("price").alias("average_price"),
+        )
+    )
+    earlier = Window.partitionBy("product_name").orderBy("month")
+    return months.withColumn("previous_price", F.lag("average_price").over(earlier))
 
 
 # ---------------------------------------------------------------- matching
 
+# Bits that hold the microseconds of a day.
+TIME_BITS = 37
+
+
+def _block(time: Column, bit: int) -> Column:
+    return F.shiftleft(F.shiftright(time, bit), 6) + F.lit(bit)
+
+
+def _blocks_of(time: Column) -> Column:
+    """Blocks of times that a time of day lies in: itself, and the upper half
+    of each larger block whose upper half holds it."""
+    halves = [F.when(F.shiftright(time, b).bitwiseAND(F.lit(1)) == 1, _block(time, b)) for b in range(TIME_BITS)]
+    return F.array_compact(F.array(F.shiftleft(time, 6) + F.lit(63), *halves))
+
+
+def _blocks_after(time: Column) -> Column:
+    """Blocks that together hold every time of day from ``time`` on, each in
+    exactly one of them: two times first differ in one bit, which the later has."""
+    halves = [
+        F.when(F.shiftright(time, b).bitwiseAND(F.lit(1)) == 0, _block(time.bitwiseOR(F.lit(1 << b)), b))
+        for b in range(TIME_BITS)
+    ]
+    return F.array_compact(F.array(F.shiftleft(time, 6) + F.lit(63), *halves))
+
 
 def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
     """``(receipt_id, posting_id)``: at most one posting per receipt.
@@ -154,10 +201,12 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
 
     Written without a band join: for day differences 0 … 5 every posting of
     that day is inside the range, and for -1 only those at or after the
-    purchase's time of day.  Postings are first reduced to the smallest id
-    per (amount, day, time of day), so a popular price does not multiply
-    candidates; each receipt then probes its seven candidate days by an
-    equi-join on (amount, day).
+    purchase's time of day.  Postings are reduced to one row per (amount, day)
+    with the smallest id and the first and last time, and each receipt probes
+    its seven candidate days by an equi-join.  Only a receipt whose time lies
+    between the first and last posting of the day before needs more; it looks
+    into the blocks of :func:`_blocks_after`.  A price posted at many times of
+    a day therefore gives a receipt a bounded number of candidates.
     """
     p = postings.where(F.col("posting_at").isNotNull() & F.col("amount").isNotNull()).select(
         (-F.col("amount")).cast("decimal(19,2)").alias("_amt"),
@@ -165,7 +214,9 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
         micros_of_day("posting_at").alias("_ptod"),
         "posting_id",
     )
-    p = p.groupBy("_amt", "_pday", "_ptod").agg(F.min("posting_id").alias("posting_id"))
+    days = p.groupBy("_amt", "_pday").agg(
+        F.min("posting_id").alias("posting_id"), F.min("_ptod").alias("_first"), F.max("_ptod").alias("_last")
+    )
     r = (
         receipts.where(F.col("purchase_at").isNotNull() & F.col("price_amount").isNotNull())
         .select(
@@ -183,9 +234,20 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
         )
         .withColumn("_cday", F.date_add(F.col("_rday"), F.col("day_diff")))
     )
-    cand = r.join(p, (r["_ramt"] == p["_amt"]) & (r["_cday"] == p["_pday"])).where(
-        (F.col("day_diff") >= 0) | (F.col("_ptod") >= F.col("_rtod"))
+    met = r.join(days, (r["_ramt"] == days["_amt"]) & (r["_cday"] == days["_pday"]))
+    whole_day = (F.col("day_diff") >= 0) | (F.col("_rtod") <= F.col("_first"))
+    blocks = (
+        p.select("_amt", "_pday", "posting_id", F.explode(_blocks_of(F.col("_ptod"))).alias("_block"))
+        .groupBy("_amt", "_pday", "_block")
+        .agg(F.min("posting_id").alias("posting_id"))
+    )
+    later = (
+        met.where(~whole_day & (F.col("_rtod") <= F.col("_last")))
+        .select("receipt_id", "day_diff", "_amt", "_pday", F.explode(_blocks_after(F.col("_rtod"))).alias("_block"))
+        .join(blocks, ["_amt", "_pday", "_block"])
     )
+    kept = ["receipt_id", "day_diff", "posting_id"]
+    cand = met.where(whole_day).select(*kept).unionByName(later.select(*kept))
     return best_per_key(cand, ["receipt_id"], ["day_diff", "posting_id"], ["posting_id"])
 
 
@@ -225,10 +287,11 @@ def fct_postings(postings: DataFrame, matches: DataFrame, receipts: DataFrame) -
     hashes merchant id, ``|`` and address; the store id is not used.
     """
     with_counter = left_lookup(
-        postings, postings, ["counter_posting_id"], ["posting_id"], {"counter_account_name": "account_name"}
+        postings, postings, ["counter_posting_id"], ["posting_id"], {"counter_account_name": "account_name"},
+        salt_by=["posting_id"],
     )
     with_match = left_lookup(
-        with_counter, matches, ["posting_id"], ["posting_id"], {"_receipt_id": "receipt_id"}
+        with_counter, matches, ["posting_id"], ["posting_id"], {"_receipt_id": "receipt_id"}, salt_by=["posting_id"]
     )
     with_receipt = left_lookup(
         with_match,
@@ -236,6 +299,7 @@ def fct_postings(postings: DataFrame, matches: DataFrame, receipts: DataFrame) -
         ["_receipt_id"],
         ["receipt_id"],
         {"_merchant_key": "merchant_id", "_merchant_address": "merchant_address"},
+        salt_by=["posting_id"],
     )
     merchant = F.concat(F.col("_merchant_key"), F.lit("|"), F.col("_merchant_address"))
     return with_receipt.select(

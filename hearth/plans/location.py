@@ -116,6 +116,34 @@ def fct_positions_by_device(states: DataFrame, prefix: str = "device_tracker.")
     return _facts(scanned, ["entity_id"])
 
 
+def place_visits(states: DataFrame, prefix: str = "device_tracker.") -> DataFrame:
+    """Visits of every tracked device: one row for each longest run of fixes
+    at one place (no place is a place of its own), with the times of its first
+    and last fix and of the next visit's first.
+
+    A fix is compared with the one before it; only those that begin a visit
+    are kept, and a second pass from the newest back gives each visit what the
+    following one knows.  Both passes split a busy device over many tasks.
+    """
+    fixes = unpack_states(states.where(F.col("entity_id").startswith(prefix))).select(
+        "entity_id", known_location().alias("known_location"), "create_at"
+    )
+    order = [F.col("create_at").asc_nulls_last(), F.col("known_location").asc_nulls_last()]
+    seen = ordered_scan(fixes, order, by=["entity_id"], seq="_n", lags={"_place": "known_location", "_at": "create_at"})
+    first = seen.where((F.col("_n") == 1) | ~F.col("known_location").eqNullSafe(F.col("_place")))
+    visits = ordered_scan(
+        first, [F.col("_n").desc()], by=["entity_id"], seq="_back", lags={"left_at": "create_at", "_seen": "_at"}
+    )
+    newest = seen.groupBy("entity_id").agg(F.max_by("create_at", "_n").alias("_newest"))
+    return visits.join(newest, "entity_id").select(
+        "entity_id",
+        "known_location",
+        F.col("create_at").alias("arrived_at"),
+        F.when(F.col("_back") == 1, F.col("_newest")).otherwise(F.col("_seen")).alias("last_seen_at"),
+        "left_at",
+    )
+
+
 def step_distance(positions: DataFrame) -> DataFrame:
     """Metres from the previous fix's point (haversine), NULL on the first."""
     scanned = ordered_scan(

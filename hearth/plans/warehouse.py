@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import incremental as inc
+from hearth.operators.relational import union_by_name
 from hearth.plans import budget as bud
 from hearth.plans import calendar as cal
 from hearth.plans import enrich
 from hearth.plans import finance as fin
+from hearth.plans import household
 from hearth.plans import location as loc
 from hearth.plans import notes
 from hearth.plans import work_hours as wh
@@ -143,6 +145,10 @@ def build_unmatched_receipts(spark: SparkSession, root: str) -> DataFrame:
     return fin.unmatched_receipts(receipts, fin.match_receipts(receipts, postings))
 
 
+def build_product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return fin.product_price_history(_raw(spark, root, "store_receipts"))
+
+
 # ---------------------------------------------------------------- budget
 
 
@@ -201,6 +207,10 @@ def build_fct_positions_by_device(spark: SparkSession, root: str) -> DataFrame:
     return loc.fct_positions_by_device(_raw(spark, root, "device_states"))
 
 
+def build_place_visits(spark: SparkSession, root: str) -> DataFrame:
+    return loc.place_visits(_raw(spark, root, "device_states"))
+
+
 def build_step_distance(spark: SparkSession, root: str) -> DataFrame:
     return loc.step_distance(staged_positions(spark, root))
 
@@ -300,6 +310,14 @@ def build_management_hours_detail(spark: SparkSession, root: str) -> DataFrame:
     return wh.section_detail(_cells(spark, root), "management")
 
 
+def build_hours_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The overview of every document, published with the list of documents
+    that repeat a key (``hours_overview_errors``)."""
+    entries = wh.overview_entries(_cells(spark, root))
+    publish(wh.repeated_overview_keys(entries), published_path(spark, "hours_overview_errors"))
+    return wh.hours_overview(entries)
+
+
 def build_stage_vacation_hours(spark: SparkSession, root: str) -> DataFrame:
     return wh.stage_vacation_hours(_cells(spark, root))
 
@@ -333,6 +351,57 @@ def build_done_lines(spark: SparkSession, root: str) -> DataFrame:
     return notes.done_lines(_raw(spark, root, "note_files"))
 
 
+# ---------------------------------------------------------------- across sources
+
+
+def build_task_history(spark: SparkSession, root: str) -> DataFrame:
+    return household.task_history(*[_raw(spark, root, t) for t in ("task_events", "task_items", "task_projects")])
+
+
+def build_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    cells = _cells(spark, root)
+    return household.day_summary(
+        cal.dim_calendar(cal.calendar_from_tables(spark, root)),
+        staged_postings(spark, root),
+        staged_receipts(spark, root),
+        build_fct_positions(spark, root),
+        [wh.section_detail(cells, s) for s in ("consultancy", "presales", "development", "management")],
+        build_fct_vacation_days(spark, root),
+        _raw(spark, root, "task_events"),
+        _raw(spark, root, "note_commits"),
+    )
+
+
+# Fact columns and the dimension keys that they point to.
+LINKS = [
+    ("fct_postings", "calendar_posting_id", "dim_calendar", "calendar_id"),
+    ("fct_budget", "calendar_id", "dim_calendar", "calendar_id"),
+    ("fct_positions", "event_date_id", "dim_calendar", "calendar_id"),
+    ("fct_vacation_days", "calendar_id", "dim_calendar", "calendar_id"),
+    ("fct_postings", "time_posting_id", "dim_time", "time_id"),
+    ("fct_positions", "event_time_id", "dim_time", "time_id"),
+    ("fct_postings", "category_id", "dim_category", "category_id"),
+    ("fct_budget", "category_id", "dim_category", "category_id"),
+    ("fct_positions", "location_id", "locations_report", "location_id"),
+]
+
+
+def build_warehouse_checks(spark: SparkSession, root: str) -> DataFrame:
+    """For each link of the star schema, the fact rows that find no dimension
+    row and those that would multiply."""
+    tables = {
+        "fct_postings": _fct_postings(spark, root),
+        "fct_budget": build_fct_budget(spark, root),
+        "fct_positions": build_fct_positions(spark, root),
+        "fct_vacation_days": build_fct_vacation_days(spark, root),
+        "dim_calendar": cal.dim_calendar(cal.calendar_from_tables(spark, root)),
+        "dim_time": cal.dim_time(spark),
+        "dim_category": build_dim_category(spark, root),
+        "locations_report": _locations(spark, root),
+    }
+    return union_by_name(household.link_check(tables[f], f, c, tables[d], d, k) for f, c, d, k in LINKS)
+
+
 # ---------------------------------------------------------------- bookmarks
 
 

@@ -4,10 +4,10 @@ the sf0.01 tables and on the small table set with nulls and repeated keys."""
 import pytest
 
 import support
-from hearth.plans import domain_sql, finance_sql, warehouse
+from hearth.plans import domain_sql, finance_sql, household_sql, warehouse
 
-PAIRS = [(n[:-4].lower(), getattr(finance_sql, n)) for n in dir(finance_sql) if n.endswith("_SQL")] + [
-    (n[:-4].lower(), getattr(domain_sql, n)) for n in dir(domain_sql) if n.endswith("_SQL")
+PAIRS = [
+    (n[:-4].lower(), getattr(module, n)) for module in (finance_sql, domain_sql, household_sql) for n in dir(module) if n.endswith("_SQL")
 ]
 
 
@@ -25,7 +25,8 @@ def test_matches_sql(spark, con, name, sql):
 ODD = [
     "stage_postings", "receipt_matches", "fct_postings", "actuals", "all_accounts_ledger", "budget_vs_actuals",
     "fct_positions", "nearest_address", "geofence_labels", "consultancy_hours_detail", "stage_vacation_hours",
-    "done_lines", "diff_lines", "dim_category", "budget_report",
+    "done_lines", "diff_lines", "dim_category", "budget_report", "task_history", "product_price_history", "place_visits",
+    "hours_overview", "day_summary",
 ]
 
 
