@@ -185,21 +185,25 @@ def work_hours_stream(
 ):
     """Keep the six work-hours tables current per document: each batch's
     documents are cut and replace their slice (rows of the same
-    ``object_name``) when they land newer than the stored slice."""
+    ``object_name``) when they land newer than the stored slice, also where
+    a section is now empty."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     source = reader.parquet(landing)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.groupBy("object_name").agg(F.max("object_modified_at").alias("_landed_at"))
         for name, rows in wh.cut_workbooks(batch).items():
-            stamped = rows.join(
-                batch.groupBy("object_name").agg(F.max("object_modified_at").alias("_landed_at")), "object_name"
-            )
+            stamped = rows.join(landed, "object_name")
             table = VersionedTable(spark, f"{target_root.rstrip('/')}/{name}")
             stored = table.current(before=batch_id)
             if stored is None:
                 stored = spark.createDataFrame([], stamped.schema)
-            table.write_version(batch_id, inc.upsert_latest(stored, stamped, ["object_name"], ["_landed_at"]))
+            # A document that landed anew loses its old rows even if this section is now empty.
+            later = landed.select(F.col("object_name").alias("_name"), F.col("_landed_at").alias("_later"))
+            stale = (F.col("object_name") == F.col("_name")) & (F.col("_landed_at") < F.col("_later"))
+            current = stored.join(later, stale, "left_anti")
+            table.write_version(batch_id, inc.upsert_latest(current, stamped, ["object_name"], ["_landed_at"]))
 
     return _run(source.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint), available_now)

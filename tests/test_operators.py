@@ -285,3 +285,48 @@ def test_ledger_is_published_newest_first_in_its_own_order(spark):
     rows = [r for r in build_actuals(spark, sf_dir("sf0.001")).collect() if r.date_actual]
     assert len(rows) > 100
     assert all(newer.balance == older.balance + newer.amount for newer, older in zip(rows, rows[1:]))
+
+
+def test_busy_price_gives_a_receipt_few_candidates(spark):
+    rng = random.Random(5)
+    day, micros = dt.datetime(2024, 3, 4), 86_400_000_000
+    times = [0, micros - 1, *(rng.randrange(micros) for _ in range(400))]
+    postings = spark.createDataFrame(
+        [(f"{k:04}", day + dt.timedelta(microseconds=t), Decimal("-9.50")) for k, t in enumerate(times)],
+        "posting_id string, posting_at timestamp_ntz, amount decimal(19,2)",
+    )
+    bought = [*times[:40], *(rng.randrange(micros) for _ in range(40))]
+    receipts = spark.createDataFrame(
+        [(f"r{k}", day + dt.timedelta(days=1, microseconds=t), Decimal("9.50")) for k, t in enumerate(bought)],
+        "receipt_id string, purchase_at timestamp_ntz, price_amount decimal(18,2)",
+    )
+    got = dict(map(tuple, fin.match_receipts(receipts, postings).collect()))
+    want = {f"r{k}": min((f"{n:04}" for n, p in enumerate(times) if p >= t), default=None) for k, t in enumerate(bought)}
+    assert got == {k: v for k, v in want.items() if v}
+    probes = receipts.select(F.size(fin._blocks_after(F.lit(1).cast("long"))).alias("n")).first().n
+    assert probes <= fin.TIME_BITS + 1
+
+
+def test_document_that_lands_with_an_empty_section_loses_its_old_rows(spark):
+    from hearth.plans.work_hours import replace_documents
+
+    stored = spark.createDataFrame([("7", "a"), ("8", "b")], "Hours string, object_name string")
+    landed = spark.createDataFrame([("a", 0), ("c", 0)], "object_name string, row_idx int")
+    rows = spark.createDataFrame([("9", "c")], "Hours string, object_name string")
+    assert sorted(map(tuple, replace_documents(stored, rows, landed).collect())) == [("8", "b"), ("9", "c")]
+
+
+def test_overview_with_a_repeated_key_is_an_error_and_no_row(spark):
+    from hearth.plans.work_hours import hours_overview, overview_entries, repeated_overview_keys
+
+    def sheet(name, *entries):  # made up for the test
+        rows = [("Employee: A", None), *entries, (None, None), ("Details Overview - Consultancy Hours", None)]
+        return [(name, dt.datetime(2024, 1, 1), "v3", r, 1 + c, v) for r, row in enumerate(rows) for c, v in enumerate(row)]
+
+    cells = spark.createDataFrame(
+        sheet("good", ("Norm Hours", "160"), ("Utilization", None), ("Shoe Size", "43")) + sheet("bad", ("Norm Hours", "1"), ("Norm Hours", "2")),
+        "object_name string, object_modified_at timestamp, layout_version string, row_idx int, col_idx int, value string",
+    )
+    entries = overview_entries(cells)
+    assert [(r.object_name, r.norm_hours, r.utilization, r.vacation_hours) for r in hours_overview(entries).collect()] == [("good", "160", "0", None)]
+    assert [(r.object_name, r.key, r.times) for r in repeated_overview_keys(entries).collect()] == [("bad", "Norm Hours", 2)]
