@@ -5,7 +5,8 @@ they are among the common words of its language or how long they are.  The
 same histograms over all documents of a language are the reference, and the
 Jensen-Shannon distance between text and reference tells texts apart that are
 built unlike the rest.  Short texts vary by chance, so they are allowed more,
-and below a least length the distance decides nothing.
+and below a least length the distance decides nothing.  Nor does it for a
+language with too few words for steady histograms.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from hearth.session import cut_lineage
 COMMON, LONGEST = 50, 12
 #: Words that a text needs before its distance decides.
 LEAST_WORDS = 50
+#: Words that a language needs for its own reference.  Chance then moves its
+#: histogram of words by about 0.03, a tenth of ``LIMIT``.
+LEAST_REFERENCE = 10_000
 #: Distance that a very long text may have, and how much more a short one may.
 LIMIT, CHANCE = 0.35, 2.0
 _SYMBOLS = b"#*$%&|<>"
@@ -94,23 +98,21 @@ class Reference:
 
 
 def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, Reference]:
-    """The reference of each language over all of its documents, and that of
-    all languages under the empty name.
+    """The reference of each language over all of its documents, for every
+    language of at least ``LEAST_REFERENCE`` words, however small its share.
 
-    A task leaves out words that make up less than one in 10,000 of a block's
-    words, so the counts of common words fall short by no more than that.  A
-    language needs one in 1,000 of all words to have its own reference, so
-    there are fewer than 1,000."""
-    lang = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("")).alias("lang")
-    rows = docs.select(lang, F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary").alias("text"))
+    A task leaves out words that make up less than one in 10,000 of a
+    language's words in a block, so the counts of common words fall short by no
+    more than that.  A reference takes about 5 kB."""
+    rows = docs.select(F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`").cast("string").cast("binary").alias("text"))
+    rows = rows.where("lang != '' and text is not null")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(CLASSES, np.int64))
             for name, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for key in {name, ""}:
-                    classes[key] += class_counts(text)
-                    words[key].update(text.lower().split())
+                classes[name] += class_counts(text)
+                words[name].update(text.lower().split())
             out = []
             for name, counter in words.items():
                 lengths = Counter()
@@ -127,17 +129,11 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     counted = cut_lineage(counts.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times")))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("times"), "item"))
     few = counted.withColumn("place", place).where(F.col("place") <= COMMON)
-    sizes = counted.where("kind = 'length'").groupBy("lang").agg(F.sum("times").alias("size")).orderBy(F.desc("size"), "lang").limit(1000)
+    sizes = counted.where("kind = 'length'").groupBy("lang").agg(F.sum("times").alias("size")).where(F.col("size") >= LEAST_REFERENCE)
     held = defaultdict(lambda: defaultdict(list))
-    for name, kind, item, times, size in few.join(F.broadcast(sizes), "lang").orderBy("place").select("lang", "kind", "item", "times", "size").collect():
+    for name, kind, item, times in few.join(sizes, "lang").orderBy("place").select("lang", "kind", "item", "times").collect():
         held[name][kind].append((bytes(item), times))
-        held[name]["size"] = size
-    whole = held[""]["size"] or 0
-    return {
-        name: Reference(x["word"], _dense(x["length"], LONGEST, 1), _dense(x["class"], CLASSES, 0))
-        for name, x in held.items()
-        if x["size"] and x["size"] * 1000 >= whole
-    }
+    return {name: Reference(x["word"], _dense(x["length"], LONGEST, 1), _dense(x["class"], CLASSES, 0)) for name, x in held.items()}
 
 
 def _dense(counts: list[tuple[bytes, int]], size: int, first: int) -> np.ndarray:
@@ -156,8 +152,9 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
     words in 8-word windows that it repeats.  A text that passes them is kept
     if its distance from its language's reference is at most
     ``limit + CHANCE / sqrt(words)``, or if it has fewer than ``LEAST_WORDS``
-    words.  A text of a language without a reference is held against all
-    languages together.  NULL and empty texts have no words and fail."""
+    words.  Where the language is NULL or has no reference, the base rules
+    decide alone and ``distance`` is 0.  NULL and empty texts have no words and
+    fail."""
     known = docs.sparkSession.sparkContext.broadcast(references(docs, text_col, lang_col))
     kind = T.StructType.fromDDL(
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, distance double, kept boolean"
@@ -173,7 +170,7 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
             letters = len(text.decode()) - len(text) + sum(map(len, words))
             symbols = len(text) - len(text.translate(None, _SYMBOLS))
             failed = n < 20 or 100 * again > 30 * n
-            reference = known.value.get(lang.as_py()) or known.value.get("")
+            reference = known.value.get(lang.as_py())
             far = reference.distance(text, text.lower().split()) if reference else 0.0
             out.append((n, letters, symbols, lines, again, failed, far, not failed and (n < LEAST_WORDS or far <= limit + CHANCE / n**0.5)))
         columns = zip(*out) if out else [[] for _ in kind]

@@ -328,3 +328,17 @@ def test_quality_rules_reject_text_unlike_its_language(spark):
     got = {r.doc_id: r for r in quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert all(got[k].kept for k in range(60)) and not got[100].kept
     assert (got[101].n_symbols, got[101].n_dup_lines, got[101].word_chars) == (1, 1, 16)
+
+
+def test_quality_rules_hold_rare_languages_against_themselves(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "LEAST_REFERENCE", 2000)
+    chance = random.Random(9)
+    common, rare = _prose(chance, 200), _prose(chance, 200, "абвгдежзиклмнопрст")
+    rows = [(k, " ".join(chance.choices(common, k=30_000)), "aa") for k in range(120)]
+    rows += [(200 + k, " ".join(chance.choices(rare, k=200)), "bb") for k in range(15)]  # under one in 1,000 of all words
+    rows += [(300, " ".join("%#9|" + str(chance.random()) for _ in range(200)), "bb")]
+    rows += [(400 + k, " ".join(chance.choices(rare, k=200)), lang) for k, lang in enumerate(["cc", None, ""])]  # too few words, or no language
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(quality_rules.references(docs)) == {"aa", "bb"}
+    kept = {r.doc_id for r in quality_rules.judged(docs).where("doc_id >= 200 and kept").collect()}
+    assert kept == {*range(200, 215), 400, 401, 402}
