@@ -1,11 +1,12 @@
 """Licence notices in texts, found with Spark's own functions.
 
-Each line of a text is a paragraph.  A logistic regression on single words and
-word pairs gives it to a licence family, to ``unknown`` (a notice of some other
-licence) or to ``none``.  The notices below teach the model, in many altered
+A line that holds a whole notice stands for itself; other lines are read
+together with their neighbours up to a blank line, as notices are often wrapped.
+A logistic regression on single words and word pairs gives them to a licence
+family, to ``unknown`` (a notice of some other licence) or to ``none``.  The notices below teach the model, in many altered
 forms, together with ordinary sentences that speak of licences; how sure it may
 be is set on altered forms that it has not seen.  A family only counts if the
-paragraph also shares most words with one of that family's notices.
+text also shares most words with one of that family's notices.
 
 Fitting takes a second and reads no table.  Every weight belongs to a word or
 pair of the notices, and each of them holds a word from a short list; texts
@@ -58,6 +59,8 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "Released under the GNU GPL version 2",
+        "See the GNU General Public License for more details",
+        "You should have received a copy of the GNU General Public License along with this program",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1",
@@ -111,9 +114,12 @@ TELLING = (
 ).split()
 NONE, UNKNOWN = "none", "unknown"
 CLASSES = [NONE, UNKNOWN, *NOTICES]
-#: Share of a notice's words that a paragraph needs to confirm its family.
+#: Share of a notice's words that a text needs to confirm its family.
 CONFIRMED = 0.75
 _SPLIT = r"[^0-9a-z]+"
+#: Words of the longest notice: a notice with a word in some line has no words
+#: further from that line than this.
+REACH = max(len(re.split(_SPLIT, t.lower())) for texts in NOTICES.values() for t in texts)
 
 
 def words_of(text: str) -> list[str]:
@@ -176,12 +182,14 @@ def fit(steps: int = 400, shrink: float = 2e-4) -> tuple[dict[str, list[float]],
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, licence, licences, notices)``, one row for each row of ``docs``.
 
-    ``notices`` lists each paragraph found: its number (from 0), family, the
-    model's probability, and whether a known notice confirmed it; an
-    unconfirmed family is reported as ``unknown``.  ``licences`` are the
-    distinct families in order, and ``licence`` is the one with the highest
-    probability.  Texts without a notice, NULL and empty texts have empty lists
-    and a NULL licence."""
+    ``notices`` lists each notice found: ``paragraph``, the number of its line
+    (from 0; of a wrapped notice the first line that names licence matters), its
+    family, the model's probability, and whether a known notice confirmed it; an
+    unconfirmed family is reported as ``unknown``.  Wrapped notices of one family
+    without a blank line in between are one.  ``licences`` are the distinct
+    families in order, and ``licence`` is the one with the highest probability.
+    Texts without a notice, NULL and empty texts have empty lists and a NULL
+    licence."""
     weights, every = fit()
     zero = F.array(*[F.lit(x) for x in every])
     table = F.create_map(*[c for f, w in weights.items() for c in (F.lit(f), F.array(*map(F.lit, w)))])
@@ -190,43 +198,86 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def words(line: Column) -> Column:
         return F.filter(F.split(F.lower(line), _SPLIT), lambda w: w != "")
 
-    def scored(line: Column) -> Column:
-        """Scores of all classes: the sum over the paragraph's features."""
-        own = words(line)
+    def judged(own: Column) -> Column:
+        """Family and probability by the softmax of the scores, which are sums
+        over the features."""
         pairs = F.zip_with(own, F.slice(own, 2, 1_000_000_000), lambda a, b: F.concat_ws(" ", a, b))
         found = F.filter(F.transform(F.array_distinct(F.concat(own, pairs)), lambda f: F.element_at(table, f)), lambda w: w.isNotNull())
-        return F.aggregate(found, zero, lambda total, w: F.zip_with(total, w, lambda a, b: a + b))
+        return chosen(F.aggregate(found, zero, lambda total, w: F.zip_with(total, w, lambda a, b: a + b)))
 
-    def confirmed(line: Column, family: Column) -> Column:
-        own = words(line)
+    def chosen(scores: Column) -> Column:
+        def choose(s: Column) -> Column:
+            top = F.array_max(s)
+            share = 1 / F.aggregate(s, F.lit(0.0), lambda total, x: total + F.exp(x - top))
+            return F.struct(F.element_at(names, F.array_position(s, top).cast("int")).alias("family"), share.alias("probability"))
+
+        return F.transform(F.array(scores), choose)[0]
+
+    def confirmed(own: Column, family: Column, before: Column | None = None, after: Column | None = None) -> Column:
+        """Whether ``own`` holds most words of one of the family's notices;
+        ``before`` (nearest word first) and ``after`` are the words around it,
+        of which as many count as the notice has."""
         known = F.lit(False)
         for name, texts in NOTICES.items():
-            for notice in (sorted(set(words_of(t))) for t in texts):
-                shared = F.size(F.array_intersect(own, F.array(*map(F.lit, notice))))
+            for t in texts:
+                notice, size = sorted(set(words_of(t))), len(words_of(t))
+                near = own if before is None else F.concat(F.slice(before, 1, size), own, F.slice(after, 1, size))
+                shared = F.size(F.array_intersect(near, F.array(*map(F.lit, notice))))
                 known = known | ((family == name) & (shared >= CONFIRMED * len(notice)))
         return known
 
+    names = F.array(*map(F.lit, CLASSES))
     lines = F.split(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), "\n")
     numbered = F.transform(lines, lambda line, k: F.struct(k.cast("long").alias("paragraph"), line.alias("line")))
     likely = F.filter(numbered, lambda p: F.arrays_overlap(F.split(F.lower(p["line"]), _SPLIT), telling))
-    names = F.array(*map(F.lit, CLASSES))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), lines.alias("_t"), likely.alias("_l"))
+
+    def with_fields(rows: DataFrame, name: str, **fields) -> DataFrame:
+        """Adds fields to the structs of an array; each is computed once."""
+        kept = rows.schema[name].dataType.elementType.names
+        return rows.withColumn(name, F.transform(name, lambda p: F.struct(*[p[c].alias(c) for c in kept if c not in fields], *[f(p).alias(c) for c, f in fields.items()])))
 
-    def judge(p: Column) -> Column:
-        """Family and probability by the softmax of the scores."""
-        top = F.array_max(p["scores"])
-        share = 1 / F.aggregate(p["scores"], F.lit(0.0), lambda total, s: total + F.exp(s - top))
-        family = F.element_at(names, F.array_position(p["scores"], top).cast("int"))
-        return F.struct(p["paragraph"].alias("paragraph"), p["line"].alias("line"), family.alias("family"), share.alias("probability"))
+    # Lines by themselves.
+    rows = with_fields(rows, "_l", own=lambda p: words(p["line"]))
+    rows = with_fields(rows, "_l", alone=lambda p: judged(p["own"]))
+    rows = with_fields(rows, "_l", sure=lambda p: confirmed(p["own"], p["alone"]["family"]))
+
+    # The other likely lines with their neighbours.  A line without words, or
+    # with a notice of its own, ends what belongs together.
+    nothing = F.array().cast("array<string>")
+    whole = F.transform(F.filter("_l", lambda p: p["sure"]), lambda p: p["paragraph"])
+    parts = F.transform("_t", lambda line, k: F.when(F.array_contains(whole, k.cast("long")), nothing).otherwise(words(line)))
+    rows = rows.withColumn("_w", F.when(F.exists("_l", lambda p: ~p["sure"]), parts).otherwise(F.array().cast("array<array<string>>")))
+
+    def around(p: Column, back: bool) -> Column:
+        """Up to ``REACH`` words next to a line, nearest first."""
+        k = p["paragraph"].cast("int")
+        first = F.greatest(k - REACH, F.lit(0))
+        near = F.slice("_w", first + 1, k - first) if back else F.reverse(F.slice("_w", k + 2, F.lit(REACH)))
+        return F.aggregate(near, nothing, lambda far, own: F.when(F.size(own) == 0, nothing).otherwise(F.slice(F.concat(F.reverse(own) if back else own, far), 1, REACH)))
+
+    def unless_sure(f):
+        return lambda p: F.when(~p["sure"], f(p))
+
+    rows = with_fields(rows, "_l", before=unless_sure(lambda p: around(p, True)), after=unless_sure(lambda p: around(p, False)))
+    rows = with_fields(rows, "_l", joined=unless_sure(lambda p: judged(F.concat(F.reverse(p["before"]), p["own"], p["after"]))))
+    rows = with_fields(
+        rows,
+        "_l",
+        wrapped=lambda p: F.coalesce(confirmed(p["own"], p["joined"]["family"], p["before"], p["after"]), F.lit(False)),
+        block=unless_sure(lambda p: F.size(F.filter(F.slice("_w", F.lit(1), p["paragraph"].cast("int")), lambda own: F.size(own) == 0))),
+    )
 
     def reported(p: Column) -> Column:
-        sure = confirmed(p["line"], p["family"])
-        family = F.when(sure, p["family"]).otherwise(F.lit(UNKNOWN))
-        return F.struct(p["paragraph"].alias("paragraph"), family.alias("family"), p["probability"].alias("probability"), sure.alias("confirmed"))
-
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), likely.alias("_l"))
-    rows = rows.select("doc_id", F.transform("_l", lambda p: F.struct(p["paragraph"].alias("paragraph"), p["line"].alias("line"), scored(p["line"]).alias("scores"))).alias("_s"))
-    rows = rows.select("doc_id", F.filter(F.transform("_s", judge), lambda p: p["family"] != NONE).alias("_j"))
-    rows = rows.select("doc_id", F.transform("_j", reported).alias("notices"))
+        sure = p["sure"] | p["wrapped"]
+        verdict = F.when(p["wrapped"], p["joined"]).otherwise(p["alone"])
+        family = F.when(sure, verdict["family"]).otherwise(F.lit(UNKNOWN))
+        return F.struct(p["paragraph"].alias("paragraph"), family.alias("family"), verdict["probability"].alias("probability"), sure.alias("confirmed"))
+
+    place = F.transform("_l", lambda p: F.when(p["wrapped"], F.concat_ws(" ", p["block"].cast("string"), p["joined"]["family"])).otherwise(F.lit("")))
+    rows = rows.withColumn("_p", place)
+    first = F.filter("_l", lambda p, k: F.when(p["wrapped"], F.array_position("_p", F.element_at("_p", k + 1)) == k + 1).otherwise(p["alone"]["family"] != NONE))
+    rows = rows.select("doc_id", F.transform(first, reported).alias("notices"))
     best = F.array_max(F.transform("notices", lambda n: F.struct(n["confirmed"].alias("c"), n["probability"].alias("p"), n["family"].alias("family"))))
     families = F.array_distinct(F.transform("notices", lambda n: n["family"]))
     return rows.select("doc_id", best["family"].alias("licence"), families.alias("licences"), "notices")

@@ -304,6 +304,36 @@ def test_licence_notices_with_unknown_and_ordinary_text(spark, docs, nothing):
     assert licences.licence_notices(docs).count() == len(_texts()) and licences.licence_notices(nothing).count() == 0
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+    texts = {
+        "Copyright (c) 2020 A. Author\n\n" + mit: [(2, "MIT")],
+        bsd: [(0, "BSD")],
+        gpl: [(0, "GPL"), (8, "GPL")],
+        "This file is released under\nthe MIT License.": [(0, "MIT")],
+        f"Released under the MIT License.\n{bsd}\nAll rights reserved.": [(0, "MIT"), (1, "BSD"), (3, "proprietary")],
+        "Permission is hereby granted, free of charge, to any person\n\nobtaining a copy of this software": [(0, "unknown")],
+    }
+    rows = licences.licence_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_quality_rules_equal_plain_counts(docs, nothing):
     for r, (_, text) in zip(
         sorted(quality_rules.judged(docs).collect(), key=lambda r: (str(r.doc_id), r.word_chars)), sorted(_texts(), key=lambda x: (str(x[0]), len("".join((x[1] or "").split()))))
