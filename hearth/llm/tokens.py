@@ -2,7 +2,8 @@
 
 Byte-pair merging only depends on the text piece that it works on, so the
 merge tables run in tiktoken, which gives the ids of the ``tokenizers`` library
-several times faster.
+several times faster.  Texts that spell out a special token of the vocabulary
+go through the library itself, which gives them that token's id.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from unicodedata import normalize
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the byte-level vocabulary splits a text before merging.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,15 +25,32 @@ BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _made: dict[str, Callable] = {}
 
 
-def byte_encoder(tokenizer_dir: str, name: str = "byte_bpe_50k.tiktoken") -> Callable[[bytes], np.ndarray]:
-    """Text bytes to ids by a byte-level vocabulary.  Special tokens written
-    out in a text are ordinary text."""
+class Library:
+    """A vocabulary in the ``tokenizers`` library, and its added tokens."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.added = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def byte_encoder(tokenizer_dir: str, name: str = "byte_bpe_50k") -> Callable[[bytes], np.ndarray]:
+    """Text bytes to ids by a byte-level vocabulary, of which the folder holds
+    a ``.tiktoken`` and a ``.json`` file."""
     path = os.path.join(tokenizer_dir, name)
     if path not in _made:
-        with open(path, "rb") as lines:
+        library = Library(f"{path}.json")
+        with open(f"{path}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         coder = tiktoken.Encoding(name, pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        _made[path] = lambda text: np.array(coder.encode_ordinary(text.decode()), np.uint32)
+
+        def encode(text: bytes) -> np.ndarray:
+            plain = text.decode()
+            return library.encode(plain) if library.added.search(plain) else np.array(coder.encode_ordinary(plain), np.uint32)
+
+        _made[path] = encode
     return _made[path]
 
 
@@ -60,10 +79,7 @@ class WordEncoder:
     outside the European scripts go through the ``tokenizers`` library."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        self.library = Library(path)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         letter = _byte_letters()
@@ -83,8 +99,8 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> np.ndarray:
         plain = text.decode()
-        if _UNSURE.search(plain):
-            return np.array(self.library.encode(plain, add_special_tokens=False).ids, np.uint32)
+        if _UNSURE.search(plain) or self.library.added.search(plain):
+            return self.library.encode(plain)
         spaced = " ".join(normalize("NFC", plain).lower().split()) + " "
         apart = _APART if _OTHER.search(spaced) else _PUNCTUATION
         return self.to_id[np.array(self.merge.encode_ordinary(apart.sub(r" \1 ", spaced)), np.int64)]

@@ -176,11 +176,10 @@ def test_benchmark_hits_equal_brute_force(spark, docs, nothing, monkeypatch):
 
 def _ids(name: str, text: str | None) -> list[int]:
     library = Tokenizer.from_file(os.path.join(TOKENIZERS, name))
-    library.encode_special_tokens = True
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-ODD_TEXTS = ["don't it'sx !'s a_b __ 'll 12ab", "a  b c\x1cd \x85", "É é œ ß x² ½ İ ΑΣ", "日本語 😀 “q” – a…", "<|endoftext|> </w> a</w>", "", "  "]
+ODD_TEXTS = ["don't it'sx !'s a_b __ 'll 12ab", "a  b c\x1cd \x85", "É é œ ß x² ½ İ ΑΣ", "日本語 😀 “q” – a…", "<|endoftext|> </w> a</w>", "a <|endoftext|> b", "a<|startoftext|>b <|ENDOFTEXT|>", "", "  "]
 
 
 def test_encoders_give_the_library_ids():
