@@ -4,7 +4,8 @@ A word enters as two vectors: one of the word itself, one that averages its
 runs of ``GRAM`` letters, so that new forms of known insults are noticed.  Two
 gated recurrent layers read a window of words forwards and backwards,
 attention weighs their states, and the weighted sum gives the window's score.
-Windows overlap and cover the whole text; the worst one speaks for it.
+Windows overlap and cover the whole text; the worst one speaks for it.  Long
+words, such as whole sentences of scripts without spaces, enter in pieces.
 
 Labels belong to documents, not to windows.  Training therefore asks the
 network for each document's worst window and learns from that one.
@@ -25,9 +26,9 @@ from hearth.llm.text import word_hashes
 
 #: Words of a window, and how far apart windows begin.
 WINDOW, STRIDE = 64, 56
-#: Sizes of the vectors and states, rows of the hashed tables, and the bytes
-#: of a word whose letter runs are looked at (its own vector knows them all).
-VECTOR, STATE, ROWS, GRAM, SPELLED = 12, 12, 1 << 14, 4, 24
+#: Sizes of the vectors and states, rows of the hashed tables, and the most
+#: bytes of a word; longer ones are cut into pieces that begin ``STEP`` apart.
+VECTOR, STATE, ROWS, GRAM, SPELLED, STEP = 12, 12, 1 << 14, 4, 24, 12
 #: Windows scored at once.
 BATCH = 2048
 
@@ -36,6 +37,18 @@ def _gates(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """Words in small letters; those over ``SPELLED`` bytes as overlapping
+    pieces, the last of which ends with the word."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= SPELLED:
+        return words
+    out = []
+    for w in words:
+        out += [w] if len(w) <= SPELLED else [w[a : a + SPELLED] for a in (*range(0, len(w) - SPELLED, STEP), len(w) - SPELLED)]
+    return out
+
+
 def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Table rows of each word, and of its letter runs; unused places are -1."""
     own = (word_hashes(words) % np.uint64(ROWS)).astype(np.int64)
@@ -178,7 +191,7 @@ class ToxicityModel:
     def worst(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The highest window score of each text, where that window begins,
         and how many windows the text has; texts without words have none."""
-        split = [t.lower().split() for t in texts]
+        split = [words_of(t) for t in texts]
         distinct = list(set().union(*split))
         score, place, many = np.full(len(texts), -np.inf), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         if not distinct:
@@ -217,7 +230,7 @@ def fit(texts: list[str], labels: np.ndarray, share: float = 0.5, rounds: int =
     encoded, labels = [encoded[k] for k in some], labels[some]
     model, step = ToxicityModel(Network()), 0
     chance = np.random.default_rng(3)
-    split = [t.lower().split() for t in encoded]
+    split = [words_of(t) for t in encoded]
     for turn in range(rounds if len(set(labels.tolist())) == 2 else 0):
         if turn < 2:
             place = np.array([chance.choice(windows(len(s))) for s in split])

@@ -284,6 +284,19 @@ def test_toxicity_network_gradient_and_held_out_texts(docs, nothing):
     assert nothing.select(toxicity.toxicity_score(nothing, model)).count() == 0
 
 
+def test_toxicity_reads_all_of_texts_without_spaces():
+    chance = random.Random(6)
+    texts, toxic = [], np.arange(1800) % 2
+    for k in toxic:
+        letters = chance.choices("天地人山水火木金土日月年时分上下左右大小", k=chance.randint(40, 120))
+        letters[20:20] = "笨蛋傻瓜" * int(k)
+        texts.append("".join(letters))
+    model = toxicity.fit(texts[:1600], toxic[:1600])
+    assert ((model.scores([t.encode() for t in texts[1600:]]) >= 0.5) == (toxic[1600:] == 1)).mean() > 0.95
+    long = "you.are.a.very.big.and.very.old.zorkfool".encode()
+    assert toxicity.words_of(b"A " + long) == [b"a", long[:24], long[12:36], long[-24:]]
+
+
 def test_licence_notices_with_unknown_and_ordinary_text(spark, docs, nothing):
     texts = {
         "Some text.\nReleased under the MIT License.\nMore": ("MIT", [1]),
