@@ -218,7 +218,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups = _grouped(docs, id_col, text_col, shingle, max_bits).groupBy("root", "doc_id", "version").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "rows")).alias("first")
     kept = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"), F.col("first.rows").alias("_rows"))
-    rows = versioned(docs, id_col, text_col, whole=True).drop("text")
+    rows = versioned(docs, id_col, text_col, whole=True)
     held = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["version"] == kept["_version"]))
     repeated = held.where("_rows > 1").dropDuplicates(["doc_id", "version"])
-    return whole_rows(held.where("_rows = 1").unionByName(repeated))
+    return whole_rows(held.where("_rows = 1").unionByName(repeated), text_col)

@@ -44,6 +44,8 @@ RUN = 2
 #: Bits cut from a word's hash on its way.  Two windows that differ in one word
 #: are taken for equal with a chance of 1 in 2 ** 44.
 CUT = np.uint64(20)
+#: Text that a task settles by itself, in bytes; what it settles is not sent.
+LOCAL_BYTES = 16 << 20
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -119,7 +121,7 @@ def repeated_spans(docs: DataFrame, window: int, buckets: int | None = None) ->
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=LOCAL_BYTES):
             for row in _super_kmers(words_of(batch), window, buckets):
                 yield packed_batch(row)
 

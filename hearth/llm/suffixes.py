@@ -221,4 +221,4 @@ def cut_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = versioned(docs, id_col, text_col, whole=True)
     spans = repeated_passages(rows.drop("row"), least, buckets)
     left = apply_spans(rows, spans, one_space=False).where("n_removed = 0 or n_removed < n_words")
-    return whole_rows(left.withColumn("text", F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row").getField(text_col))), text_col)
+    return whole_rows(left, text_col)

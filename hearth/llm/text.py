@@ -16,26 +16,31 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text that a task works on at once, in bytes.
-BLOCK_BYTES = 16 << 20
+#: Text that a task works on at once, in bytes.  Arrays over its words take
+#: about fifteen times as much.
+BLOCK_BYTES = 4 << 20
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole: bool = False) -> DataFrame:
     """``doc_id`` (long) and ``text`` (UTF-8 bytes; NULL becomes empty).
     ``whole`` adds the struct ``row`` with all columns of the input, where
-    their names clash with nothing."""
+    their names clash with nothing.  The text itself travels once: ``row``
+    only says whether it was NULL."""
+    kept = [(F.col(f"`{c}`").isNull() if c == text_col else F.col(f"`{c}`")).alias(c) for c in docs.columns]
     return docs.select(
-        *([F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole else []),
+        *([F.struct(*kept).alias("row")] if whole else []),
         F.col(f"`{id_col}`").cast("long").alias("doc_id"),
         F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary").alias("text"),
     )
 
 
-def whole_rows(rows: DataFrame, text_col: str | None = None) -> DataFrame:
-    """The input columns of ``id_and_text(..., whole=True)``, with ``text``
-    in place of ``text_col`` if that is given."""
+def whole_rows(rows: DataFrame, text_col: str = "text") -> DataFrame:
+    """The input columns of ``id_and_text(..., whole=True)``, with what is now
+    in ``text`` as their text; a text that was NULL is NULL again."""
     names = rows.schema["row"].dataType.names
-    return rows.select(*[(F.col("text").cast("string") if c == text_col else F.col("row").getField(c)).alias(c) for c in names])
+    value = {c: F.col("row").getField(c) for c in names}
+    value[text_col] = F.when(~value[text_col], F.col("text").cast("string"))
+    return rows.select(*[value[c].alias(c) for c in names])
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
