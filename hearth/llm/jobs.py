@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import contamination, licences, packing, quality_model, quality_rules, simhash, substrings, suffixes, token_files, toxicity
+from hearth.llm import (
+    contamination,
+    filter_audit,
+    licences,
+    packing,
+    phrases,
+    quality_model,
+    quality_rules,
+    simhash,
+    substrings,
+    suffixes,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from hearth.llm.samples import is_held_out
 from hearth.session import scratch_dir
 from hearth.sources.tables import read_table
@@ -20,6 +34,14 @@ from hearth.sources.tables import read_table
 #: Documents whose ids leave this rest (divisor, rest) never teach a model.
 QUALITY_HELD_OUT = (3, 1)
 TOXICITY_HELD_OUT = (4, 2)
+#: Verdicts for hosts, their subdomains, and the paths below them.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def _tokenizers() -> str:
@@ -100,3 +122,18 @@ def toxicity_predictions(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Repetition figures of every document, and whether the rules keep it."""
     return quality_rules.judged(read_table(spark, tables, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page is kept, by rules and by the path templates of its host."""
+    return url_filter.judged(read_table(spark, tables, "pages"), URL_RULES)
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.collocations(read_table(spark, tables, "documents"), least=10, most=2000)
+
+
+def filter_order_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove and cost in each order, by language."""
+    return filter_audit.audit(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
