@@ -30,7 +30,7 @@ from hearth.session import scratch_dir
 LONGEST = 3
 #: Text that is counted before its transducers leave a task, in bytes, and
 #: text of one document that is read at once.
-SHARD_BYTES, SLICE_BYTES = 16 << 20, 1 << 20
+SHARD_BYTES, SLICE_BYTES = 8 << 20, 1 << 20
 #: Arcs that a task sums at once.
 HELD_ARCS = 1 << 21
 #: Frequent phrases are few, so each part's transducer goes to this many
@@ -61,7 +61,7 @@ def _part(first: np.ndarray, second: np.ndarray | None, parts: int) -> np.ndarra
     if second is not None:
         with np.errstate(over="ignore"):
             first = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
-    return ((first ^ (first >> np.uint64(32))) % np.uint64(parts)).astype(np.int64)
+    return ((first ^ (first >> np.uint64(32))) % np.uint64(parts)).astype(np.int32)
 
 
 class Shard:
@@ -92,8 +92,8 @@ class Shard:
         # place of the beginning, last word, count, and the part it goes to.
         levels, before = [], [0] * len(langs)
         for depth in range(LONGEST):
-            lang = np.repeat(np.arange(len(langs)), [len(x[depth].up) for x in found])
-            up = np.concatenate([x[depth].up + b for x, b in zip(found, before)])
+            lang = np.repeat(np.arange(len(langs), dtype=np.int32), [len(x[depth].up) for x in found])
+            up = np.concatenate([x[depth].up + np.int32(b) for x, b in zip(found, before)])
             word, count = (np.concatenate([x[depth][c] for x in found]) for c in (1, 2))
             before = np.cumsum([0, *(len(x[depth].up) for x in found)])[:-1].tolist()
             if depth == 0:
@@ -138,7 +138,7 @@ def _phrases(run: np.ndarray, rank: np.ndarray) -> list[Level]:
             at = at[at + depth < len(run)]
             at = at[real[at + depth]]
         key, inverse, count = np.unique(place[at] * len(rank) + word[at + depth], return_inverse=True, return_counts=True)
-        out.append(Level(key // len(rank), key % len(rank), count))
+        out.append(Level(*(x.astype(np.int32) for x in (key // len(rank), key % len(rank), count))))
         place[at] = inverse
     return out
 
@@ -147,7 +147,7 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, par
     """``(part, content)``: for each part of the phrases the transducer of
     those that all texts together hold at least ``least`` times."""
     texts = docs.select(
-        F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).cast("binary").alias("lang"),
+        F.url_encode(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und"))).cast("binary").alias("lang"),
         F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary").alias("text"),
     )
 
@@ -177,8 +177,7 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, par
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def frequent(held: list[Transducer]) -> bytes:
-            whole = transducers.union(held)
-            return transducers.to_bytes(transducers.from_levels(whole.words, transducers.pruned(transducers.to_levels(whole), least)))
+            return transducers.to_bytes(transducers.pruned(transducers.union(held), least))
 
         now, held, arcs = None, [], 0
         for some in batches:
@@ -279,7 +278,7 @@ def collocations(
     which are set by the size of the data.
     """
     spark = docs.sparkSession
-    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_dir(spark, "phrase-counts")
     phrase_counts(docs, text_col, lang_col, least, parts).write.parquet(path)
     counts = spark.read.schema("part int, content binary").parquet(path)
@@ -303,4 +302,4 @@ def collocations(
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = free.select("lang", "phrase", "a", "_c.l", "_c.r", "_c.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     totals = listed.where("phrase = ''").groupBy("lang").agg(F.sum("a").alias("n"))
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select(F.url_decode("lang").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

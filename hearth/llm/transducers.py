@@ -9,6 +9,7 @@ looked up at once by binary search.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -90,8 +91,8 @@ def union(several: list[Transducer]) -> Transducer:
     """One transducer for all phrases, with their counts summed."""
     if len(several) == 1:
         return several[0]
-    words = sorted(set().union(*(t.words for t in several)))
-    number = {w: k for k, w in enumerate(words)}
+    words = list(dict.fromkeys(chain.from_iterable(t.words for t in several)))
+    number = dict(zip(words, range(len(words))))
     renamed = [np.fromiter(map(number.__getitem__, t.words), np.int64, len(t.words)) for t in several]
     each = [to_levels(t) for t in several]
     place, levels = [np.zeros(1, np.int64)] * len(several), []
@@ -105,9 +106,10 @@ def union(several: list[Transducer]) -> Transducer:
     return from_levels(words, levels)
 
 
-def pruned(levels: list[Level], least: int) -> list[Level]:
+def pruned(t: Transducer, least: int) -> Transducer:
     """The phrases counted at least ``least`` times, and the beginnings of
     those; phrases of one word, which name a part of the corpus, all stay."""
+    levels = to_levels(t)
     keep = [x.count >= least for x in levels]
     keep[0][:] = True
     for depth in range(len(levels) - 1, 0, -1):
@@ -119,7 +121,9 @@ def pruned(levels: list[Level], least: int) -> list[Level]:
         if not len(up):
             break
         out.append(Level(moved[up], word, count))
-    return out
+    used, word = np.unique(np.concatenate([x.word for x in out]), return_inverse=True)
+    words = np.split(word, np.cumsum([len(x.word) for x in out])[:-1])
+    return from_levels([t.words[k] for k in used.tolist()], [Level(x.up, w, x.count) for x, w in zip(out, words)])
 
 
 class Lookup:
@@ -146,15 +150,14 @@ class Lookup:
 
 
 def to_bytes(t: Transducer) -> bytes:
-    sizes = np.fromiter(map(len, t.words), np.uint32, len(t.words))
-    parts = [sizes.tobytes(), b"".join(t.words), *(x.astype(k).tobytes() for x, k in zip(t[1:], ("<u4", "<u4", "<i8", "<u4")))]
+    """A transducer whose words hold no line end."""
+    parts = [b"\n".join(t.words), *(x.astype(k).tobytes() for x, k in zip(t[1:], ("<u4", "<u4", "<i8", "<u4")))]
     return zstandard.ZstdCompressor(level=1).compress(np.array([*map(len, parts)], "<u8").tobytes() + b"".join(parts))
 
 
 def from_bytes(content: bytes) -> Transducer:
     content = zstandard.ZstdDecompressor().decompress(content)
-    ends = 48 + np.cumsum([0, *np.frombuffer(content, "<u8", 6)], dtype=np.int64)
-    sizes, names, *arrays = (content[a:b] for a, b in zip(ends, ends[1:]))
-    cuts = np.cumsum([0, *np.frombuffer(sizes, "<u4")], dtype=np.int64).tolist()
+    ends = 40 + np.cumsum([0, *np.frombuffer(content, "<u8", 5)], dtype=np.int64)
+    words, *arrays = (content[a:b] for a, b in zip(ends, ends[1:]))
     first, word, count, to = (np.frombuffer(x, k).astype(np.int64) for x, k in zip(arrays, ("<u4", "<u4", "<i8", "<u4")))
-    return Transducer([names[a:b] for a, b in zip(cuts, cuts[1:])], first, word, count, to)
+    return Transducer(words.split(b"\n"), first, word, count, to)
