@@ -30,7 +30,7 @@ from hearth.session import scratch_dir
 LONGEST = 3
 #: Text that is counted before its transducers leave a task, in bytes, and
 #: text of one document that is read at once.
-SHARD_BYTES, SLICE_BYTES = 8 << 20, 1 << 20
+SHARD_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
 #: Arcs that a task sums at once.
 HELD_ARCS = 1 << 21
 #: Frequent phrases are few, so each part's transducer goes to this many
@@ -159,7 +159,7 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, par
             rows = []
             for part, t in shard.transducers(parts):
                 rows.append((part, transducers.to_bytes(t)))
-                if len(rows) == 256:
+                if len(rows) == 64:
                     yield batch(rows)
                     rows = []
             if rows:
