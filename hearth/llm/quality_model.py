@@ -9,6 +9,8 @@ text is, since a short one says little.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -68,14 +70,15 @@ class QualityModel:
 
 
 def fit(texts: list[str], labels: np.ndarray, dictionary_bytes: int = 256 << 10) -> QualityModel:
-    """A model from labelled texts: every second text of a label goes into its
-    dictionary as far as it holds, the others fit the curve."""
+    """A model from labelled texts: of every second text of a label a piece,
+    from anywhere in it, goes into the dictionary; the others fit the curve."""
     encoded = [t.encode() for t in texts]
     parts = {}
     for label in (0, 1):
         mine = [t for t, y in zip(encoded, labels) if y == label]
         each = max(PIECE, 2 * dictionary_bytes // max(1, len(mine)))
-        parts[label] = b"\n".join(t[:each] for t in mine[::2])[-dictionary_bytes:]
+        starts = [zlib.crc32(t) % max(1, len(t) - each + 1) for t in mine[::2]]
+        parts[label] = b"\n".join(t[a : a + each] for a, t in zip(starts, mine[::2]))[-dictionary_bytes:]
     same = min(map(len, parts.values())) or dictionary_bytes
     model = QualityModel(parts[1][-same:], parts[0][-same:])
     rest, seen = [], {0: 0, 1: 0}

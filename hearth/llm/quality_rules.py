@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.llm.text import blocks, window_hashes, word_hashes
-from hearth.session import cut_lineage
 
 #: Common words of each language, and letters up to which word lengths count.
 COMMON, LONGEST = 50, 12
@@ -101,9 +100,8 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     """The reference of each language over all of its documents, for every
     language of at least ``LEAST_REFERENCE`` words, however small its share.
 
-    A task leaves out words that make up less than one in 10,000 of a
-    language's words in a block, so the counts of common words fall short by no
-    more than that.  A reference takes about 5 kB."""
+    All words are counted, so the way that the table is split into files does
+    not matter.  A reference takes about 5 kB."""
     rows = docs.select(F.col(f"`{lang_col}`").cast("string").alias("lang"), F.col(f"`{text_col}`").cast("string").cast("binary").alias("text"))
     rows = rows.where("lang != '' and text is not null")
 
@@ -118,20 +116,20 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
                 lengths = Counter()
                 for word, times in counter.items():
                     lengths[min(len(word), LONGEST)] += times
-                least = lengths.total() / 10_000
-                out += [(name, "word", w, n) for w, n in counter.items() if n >= least]
+                out += [(name, "word", w, n) for w, n in counter.items()]
                 out += [(name, "length", b"%d" % k, n) for k, n in lengths.items()]
                 out += [(name, "class", b"%d" % k, n) for k, n in enumerate(classes[name].tolist()) if n]
             if out:
                 yield pa.record_batch(dict(zip(("lang", "kind", "item", "times"), map(pa.array, zip(*out)))))
 
     counts = rows.mapInArrow(count, "lang string, kind string, item binary, times long")
-    counted = cut_lineage(counts.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times")))
+    counted = counts.groupBy("lang", "kind", "item").agg(F.sum("times").alias("times"))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("times"), "item"))
     few = counted.withColumn("place", place).where(F.col("place") <= COMMON)
-    sizes = counted.where("kind = 'length'").groupBy("lang").agg(F.sum("times").alias("size")).where(F.col("size") >= LEAST_REFERENCE)
+    size = F.sum(F.when(F.col("kind") == "length", F.col("times"))).over(Window.partitionBy("lang"))
+    few = few.withColumn("size", size).where(F.col("size") >= LEAST_REFERENCE)
     held = defaultdict(lambda: defaultdict(list))
-    for name, kind, item, times in few.join(sizes, "lang").orderBy("place").select("lang", "kind", "item", "times").collect():
+    for name, kind, item, times in few.orderBy("place").select("lang", "kind", "item", "times").collect():
         held[name][kind].append((bytes(item), times))
     return {name: Reference(x["word"], _dense(x["length"], LONGEST, 1), _dense(x["class"], CLASSES, 0)) for name, x in held.items()}
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.quality_model import logistic_fit
-from hearth.llm.samples import labelled_sample
+from hearth.llm.samples import known_labels, labelled_sample
 from hearth.llm.text import word_hashes
 
 #: Words of a window, and how far apart windows begin.
@@ -259,9 +259,10 @@ def fit(texts: list[str], labels: np.ndarray, share: float = 0.5, rounds: int =
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 1000, held_out: tuple[int, int] | None = None) -> ToxicityModel:
     """A model fitted on at most ``per_class`` labelled documents of each
-    kind, 6,000 characters of each at most."""
-    texts, marks = labelled_sample(docs, labels, label, per_class, held_out, most_chars=6000)
-    share = labels.agg(F.avg(F.col(f"`{label}`").cast("double"))).first()[0]
+    kind, whole texts.  Labels of held-out documents have no say, not even in
+    how common toxic texts are."""
+    texts, marks = labelled_sample(docs, labels, label, per_class, held_out)
+    share = known_labels(labels, label, held_out).agg(F.avg("_label")).first()[0]
     return fit(texts, marks, share or 0.5)
 
 
