@@ -13,6 +13,7 @@ network for each document's worst window and learns from that one.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -222,6 +223,21 @@ class ToxicityModel:
         return np.where(known, 1 / (1 + np.exp(-np.clip(x, -30, 30))), 0.0)
 
 
+def suspect_windows(split: list[list[bytes]], labels: np.ndarray) -> np.ndarray:
+    """Where to look first in each text: the window with the word that is most
+    typical of toxic texts.  Most windows of a long toxic text are clean."""
+    holders = [Counter(), Counter()]
+    for words, label in zip(split, labels.tolist()):
+        holders[label].update(set(words))
+    rare = [np.log(max(1, (labels == label).sum())) for label in (0, 1)]
+    typical = {w: np.log(n + 0.5) - rare[1] - np.log(holders[0][w] + 0.5) + rare[0] for w, n in holders[1].items() if n > 2}
+    place = []
+    for words in split:
+        score = np.fromiter((typical.get(w, -9.0) for w in words), np.float64, len(words))
+        place.append(max(windows(len(words)), key=lambda a: score[a : a + WINDOW].max()))
+    return np.array(place)
+
+
 def fit(texts: list[str], labels: np.ndarray, share: float = 0.5, rounds: int = 10, batch: int = 64, rate: float = 0.01) -> ToxicityModel:
     """Train on labelled texts.  ``share`` is how common toxic texts are where
     the model will be used; it sets the level of the scores."""
@@ -232,9 +248,9 @@ def fit(texts: list[str], labels: np.ndarray, share: float = 0.5, rounds: int =
     chance = np.random.default_rng(3)
     split = [words_of(t) for t in encoded]
     for turn in range(rounds if len(set(labels.tolist())) == 2 else 0):
-        if turn < 2:
-            place = np.array([chance.choice(windows(len(s))) for s in split])
-        else:
+        if turn == 0:
+            place = suspect_windows(split, labels)
+        elif turn > 1:
             _, place, _ = model.worst(encoded)
         order = chance.permutation(len(split))
         for k in range(0, len(order), batch):
