@@ -7,7 +7,7 @@ task.  :func:`ordered_scan` instead
 
 1. range-partitions the rows on the full sort key (Spark samples the key, so a
    hot group or day is split across many tasks) and sorts each partition,
-2. scans each partition once in Arrow batches (``mapInPandas``), producing
+2. scans each partition once in Arrow batches (``mapInArrow``), producing
    partition-local sequence numbers, running sums and previous values,
 3. materialises that result in the shared checkpoint folder,
 4. derives per-partition offsets and carries from a table with at most one
@@ -24,6 +24,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -62,72 +64,53 @@ def _sum_spec(df: DataFrame, out: str, src: str) -> _SumSpec:
     raise TypeError(f"cannot sum column {src} of type {dtype}")
 
 
-def _same(a, b) -> bool:
-    if a is None or (isinstance(a, float) and np.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and np.isnan(b)) or b is pd.NaT
-    if b is None or (isinstance(b, float) and np.isnan(b)) or b is pd.NaT:
-        return False
-    return bool(a == b)
+def _group_starts(rows: pa.RecordBatch, by: list[str]) -> np.ndarray:
+    """Whether each row but the first has another group than the row before;
+    NULL equals NULL, and NaN equals NaN."""
+    changed = np.zeros(rows.num_rows - 1, bool)
+    for c in by:
+        x, y = rows.column(c).slice(0, rows.num_rows - 1), rows.column(c).slice(1)
+        equal = pc.fill_null(pc.equal(x, y), False)
+        missing = pc.and_(pc.is_null(x, nan_is_null=True), pc.is_null(y, nan_is_null=True))
+        same = pc.or_(equal, pc.and_(missing, pc.equal(pc.is_null(x), pc.is_null(y))))
+        changed |= ~same.to_numpy(zero_copy_only=False)
+    return changed
 
 
 def _make_scan(by: list[str], sums: list[_SumSpec], lags: dict[str, str]):
-    """Per-partition scan: batches arrive in sorted order; groups are contiguous."""
+    """Per-partition scan: batches arrive in sorted order; groups are contiguous.
+    Columns stay in Arrow, so dates of any year pass through; only the numbers
+    to be summed become numpy arrays."""
 
     def scan(batches):
-        last_key = None
-        carry_seq = 0
-        carry_sum = {s.out: 0 for s in sums}
-        carry_prev = {c: None for c in lags.values()}
-        started = False
-        for pdf in batches:
-            n = len(pdf)
+        last, seq, totals = None, 0, {s.out: 0 for s in sums}
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            changed = np.zeros(n, dtype=bool)
-            for c in by:
-                s = pdf[c]
-                sh = s.shift(1)
-                eq = (s == sh).fillna(False).to_numpy(dtype=bool) | (s.isna() & sh.isna()).to_numpy()
-                changed |= ~eq
-            if not started:
-                changed[0] = True
-            elif by:
-                key0 = tuple(pdf[c].iloc[0] for c in by)
-                changed[0] = not all(_same(a, b) for a, b in zip(last_key, key0))
-            else:
-                changed[0] = False
-            seg = np.cumsum(changed)
-            cont = seg == 0  # rows continuing the previous batch's group
-            grp = pd.Series(seg, index=pdf.index)
-            out = pdf.copy()
-            lseq = grp.groupby(seg).cumcount().to_numpy(dtype=np.int64) + 1
-            lseq = np.where(cont, lseq + carry_seq, lseq)
-            out["_lseq"] = lseq
-            for s in sums:
-                raw = pdf["_v_" + s.out]
-                if s.kind == "long":
-                    v = raw.fillna(0).astype(np.int64)
-                else:
-                    v = raw.fillna(0.0).astype(np.float64)
-                cs = v.groupby(seg).cumsum().to_numpy()
-                cs = np.where(cont, cs + carry_sum[s.out], cs)
-                out["_lsum_" + s.out] = cs
-            for out_name, src in lags.items():
-                prev = pdf[src].groupby(seg).shift(1)
-                prev = prev.astype(object).where(prev.notna(), None)
-                if cont.any():
-                    prev.iloc[0] = carry_prev[src]
-                out["_lprev_" + out_name] = prev
-            out["_first"] = changed
-            started = True
-            last_key = tuple(pdf[c].iloc[-1] for c in by)
-            carry_seq = int(lseq[-1])
+            # The row before the batch comes first, so that every row has one.
+            rows = batch.slice(0, 1) if last is None else last
+            rows = pa.Table.from_batches([rows, batch]).combine_chunks().to_batches()[0]
+            changed = _group_starts(rows, by)
+            changed[0] |= last is None
+            group = np.cumsum(changed)
+            going_on = group == 0  # rows of the previous batch's last group
+            starts = np.r_[0, np.flatnonzero(changed)]
+            place = np.arange(n) - starts[group] + 1 + np.where(going_on, seq, 0)
+            out = {c: batch.column(c) for c in batch.schema.names} | {"_lseq": pa.array(place, pa.int64())}
             for s in sums:
-                carry_sum[s.out] = out["_lsum_" + s.out].iloc[-1]
-            for src in lags.values():
-                v = pdf[src].iloc[-1]
-                carry_prev[src] = None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v
-            yield out
+                kind = np.int64 if s.kind == "long" else np.float64
+                v = pc.fill_null(batch.column("_v_" + s.out), 0).to_numpy(zero_copy_only=False).astype(kind)
+                total = pd.Series(v).groupby(group).cumsum().to_numpy()
+                total = np.where(going_on, total + totals[s.out], total)
+                out["_lsum_" + s.out] = pa.array(total)
+                totals[s.out] = total[-1]
+            for name, src in lags.items():
+                before = rows.column(src).slice(0, n)
+                out["_lprev_" + name] = pc.if_else(pa.array(changed), pa.scalar(None, before.type), before)
+            out["_first"] = pa.array(changed)
+            last, seq = batch.slice(n - 1, 1), int(place[-1])
+            yield pa.record_batch(out)
 
     return scan
 
@@ -182,7 +165,7 @@ def ordered_scan(
     for out_name, src in lags.items():
         fields.append(StructField("_lprev_" + out_name, df.schema[src].dataType))
     fields.append(StructField("_first", BooleanType()))
-    scanned = cut_lineage(ranged.mapInPandas(_make_scan(by, sum_specs, lags), StructType(fields)))
+    scanned = cut_lineage(ranged.mapInArrow(_make_scan(by, sum_specs, lags), StructType(fields)))
 
     # One row per (partition, group): what the partition adds to the group.
     agg = [F.max("_lseq").alias("_cnt")]

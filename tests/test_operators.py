@@ -138,6 +138,16 @@ def test_ordered_scan_equals_window(spark, parts):
     assert sorted(map(tuple, glob_scan.collect()), key=str) == sorted(map(tuple, want_g.collect()), key=str)
 
 
+def test_ordered_scan_takes_dates_of_all_years(spark):
+    days = ["0001-01-01", "1582-10-15", "1677-01-01", "2024-02-29", "2262-12-31", "9999-12-31", None]
+    df = spark.createDataFrame([(k, d) for k, d in enumerate(days)], "id int, text string")
+    df = df.select("id", F.col("text").cast("date").alias("day"), F.to_timestamp_ntz("text").alias("at"), F.lit(Decimal("1.50")).alias("v"))
+    got = ordered_scan(df, [F.col("at").asc_nulls_last()], seq="seq", sums={"bal": "v"}, lags={"before": "at", "last_day": "day"}, num_partitions=3)
+    text = [tuple(r) for r in got.select("id", "seq", "bal", *[F.col(c).cast("string") for c in ("day", "before", "last_day")]).orderBy("id").collect()]
+    before = [None, *days[:-1]]
+    assert text == [(k, k + 1, Decimal("1.50") * (k + 1), d, b and b + " 00:00:00", b) for k, (d, b) in enumerate(zip(days, before))]
+
+
 def test_nearest_equals_brute_force(spark):
     rnd = random.Random(5)
     places = [(i, 55 + rnd.random() * 2, 10 + rnd.random() * 3) for i in range(400)]
