@@ -31,8 +31,9 @@ LONGEST = 3
 #: Text that is counted before its transducers leave a task, in bytes, and
 #: text of one document that is read at once.
 SHARD_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
-#: Arcs that a task sums at once.
-HELD_ARCS = 1 << 21
+#: New arcs that a task holds before it sums them, or half of those it has
+#: summed if that is more.
+HELD_ARCS = 1 << 17
 #: Frequent phrases are few, so each part's transducer goes to this many
 #: tasks, which share the lookups of a very common word.
 COPIES = 8
@@ -179,18 +180,17 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, par
         def frequent(held: list[Transducer]) -> bytes:
             return transducers.to_bytes(transducers.pruned(transducers.union(held), least))
 
-        now, held, arcs = None, [], 0
+        now, held, new = None, [], 0
         for some in batches:
             for part, content in zip(some.column("part").to_pylist(), some.column("content")):
                 if part != now and held:
                     yield batch([(now, frequent(held))])
-                    held, arcs = [], 0
+                    held, new = [], 0
                 now = part
                 held.append(transducers.from_bytes(content.as_py()))
-                arcs += len(held[-1].word)
-                if arcs > HELD_ARCS and len(held) > 1:
-                    held = [transducers.union(held)]
-                    arcs = len(held[0].word) // 2
+                new += len(held[-1].word)
+                if len(held) > 1 and new > max(HELD_ARCS, len(held[0].word) // 2):
+                    held, new = [transducers.union(held)], 0
         if held:
             yield batch([(now, frequent(held))])
 
@@ -278,7 +278,7 @@ def collocations(
     which are set by the size of the data.
     """
     spark = docs.sparkSession
-    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_dir(spark, "phrase-counts")
     phrase_counts(docs, text_col, lang_col, least, parts).write.parquet(path)
     counts = spark.read.schema("part int, content binary").parquet(path)

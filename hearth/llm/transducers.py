@@ -98,6 +98,7 @@ def union(several: list[Transducer]) -> Transducer:
     place, levels = [np.zeros(1, np.int64)] * len(several), []
     for depth in range(max(map(len, each))):
         has = [k for k, x in enumerate(each) if depth < len(x)]
+        # Places and words are 64 bits wide, so that their products fit.
         key = np.concatenate([place[k][each[k][depth].up] * len(words) + renamed[k][each[k][depth].word] for k in has])
         distinct, count, at = _sums(key, np.concatenate([each[k][depth].count for k in has]))
         levels.append(Level(distinct // len(words), distinct % len(words), count))
@@ -151,7 +152,7 @@ class Lookup:
 
 def to_bytes(t: Transducer) -> bytes:
     """A transducer whose words hold no line end."""
-    parts = [b"\n".join(t.words), *(x.astype(k).tobytes() for x, k in zip(t[1:], ("<u4", "<u4", "<i8", "<u4")))]
+    parts = [b"\n".join(t.words), *(x.astype(k).tobytes() for x, k in zip(t[1:], ("<i4", "<i4", "<i8", "<i4")))]
     return zstandard.ZstdCompressor(level=1).compress(np.array([*map(len, parts)], "<u8").tobytes() + b"".join(parts))
 
 
@@ -159,5 +160,4 @@ def from_bytes(content: bytes) -> Transducer:
     content = zstandard.ZstdDecompressor().decompress(content)
     ends = 40 + np.cumsum([0, *np.frombuffer(content, "<u8", 5)], dtype=np.int64)
     words, *arrays = (content[a:b] for a, b in zip(ends, ends[1:]))
-    first, word, count, to = (np.frombuffer(x, k).astype(np.int64) for x, k in zip(arrays, ("<u4", "<u4", "<i8", "<u4")))
-    return Transducer(words.split(b"\n"), first, word, count, to)
+    return Transducer(words.split(b"\n"), *(np.frombuffer(x, k) for x, k in zip(arrays, ("<i4", "<i4", "<i8", "<i4"))))

@@ -55,6 +55,7 @@ def _expected(rows, least=10, most=2000, absorbed=50) -> set[tuple]:
 def test_collocations_equal_literal_counts(spark, monkeypatch, shard, slice_, parts, most):
     monkeypatch.setattr(phrases, "SHARD_BYTES", shard)
     monkeypatch.setattr(phrases, "SLICE_BYTES", slice_)
+    monkeypatch.setattr(phrases, "HELD_ARCS", shard // 16)
     rows = _texts()
     docs = spark.createDataFrame([(k, t, lang, "p", 1, 2) for k, (t, lang) in enumerate(rows)], SCHEMA).repartition(3)
     got = [tuple(r) for r in phrases.collocations(docs, most=most, parts=parts).collect()]
