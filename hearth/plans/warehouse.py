@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import incremental as inc
+from hearth.operators.bucketed import BucketedTable
 from hearth.operators.relational import union_by_name
 from hearth.plans import budget as bud
 from hearth.plans import calendar as cal
@@ -88,9 +89,14 @@ def build_stage_postings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def build_stage_receipts(spark: SparkSession, root: str) -> DataFrame:
-    """Newest version of each receipt, typed."""
-    return staged_receipts(spark, root)
+def build_stage_receipts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Newest version of each receipt, typed, merged into the table at
+    ``store``: a receipt of this run replaces its stored rows.  Without
+    ``store`` a new table is begun."""
+    table = BucketedTable(spark, store or scratch_dir(spark, "stage-receipts"), ["receipt_id"])
+    batch = staged_receipts(spark, root)
+    merged = table.merge(batch)
+    return batch if merged is None else merged
 
 
 def build_stage_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -191,12 +197,14 @@ def staged_positions(spark: SparkSession, root: str, entity: str = loc.TRACKED_D
     return loc.stage_positions(_raw(spark, root, "device_states"), entity)
 
 
-def build_stage_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Staged positions of the tracked device, stored; a batch replaces the
-    stored rows of its coordinate pairs (the first run stores everything)."""
-    path = scratch_dir(spark, "stage-positions")
-    staged_positions(spark, root).write.parquet(path)
-    return spark.read.parquet(path)
+def build_stage_positions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Staged positions of the tracked device, merged into the table at
+    ``store``: a coordinate pair of this run replaces its stored rows.  Without
+    ``store`` a new table is begun."""
+    table = BucketedTable(spark, store or scratch_dir(spark, "stage-positions"), ["latitude_degrees", "longitude_degrees"])
+    batch = staged_positions(spark, root)
+    merged = table.merge(batch)
+    return batch if merged is None else merged
 
 
 def build_fct_positions(spark: SparkSession, root: str) -> DataFrame:
