@@ -94,7 +94,7 @@ def audit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     one id count one by one; labels of one id count as the larger of them.  An
     empty table has no parts.
     """
-    is_one = lambda c: F.max((F.col(c) == 1).cast("int")).alias(c)
+    is_one = lambda c: F.max((F.col(c) == 1).cast("int")).alias(c)
     known = labels.groupBy(F.col(id_col).cast("long").alias("_id")).agg(is_one("quality"), is_one("toxic"))
     found = failures(docs, id_col, text_col, part_col)
     found = found.join(known, found["doc_id"] == known["_id"], "left")
@@ -108,8 +108,8 @@ def audit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return F.aggregate(F.filter("sets", lambda s: fits(s["mask"])), F.lit(0).cast("long"), lambda n, s: n + s[field])
 
     own, before = F.col("own"), F.col("before")
-    fails = lambda mask, bits: mask.bitwiseAND(bits) != 0
-    removed = lambda m: fails(m, own) & ~fails(m, before)
+    fails = lambda mask, bits: mask.bitwiseAND(bits) != 0
+    removed = lambda m: fails(m, own) & ~fails(m, before)
     # Each of the filters that a document fails comes first in an equal share of the orders.
     shares = F.filter("sets", lambda s: fails(s["mask"], own))
     shapley = F.aggregate(shares, F.lit(0).cast("long"), lambda n, s: n + (s["rows"] * 120 / F.bit_count(s["mask"])).cast("long"))

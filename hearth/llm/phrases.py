@@ -287,13 +287,13 @@ def collocations(
     candidates = listed.where((F.col("a") >= least) & (words > 1)).withColumn("three", words == 3)
 
     head, tail = F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", -1)
-    ask = lambda name, piece: F.struct(F.lit(name).alias("side"), piece.alias("piece"))
+    ask = lambda name, piece: F.struct(F.lit(name).alias("side"), piece.alias("piece"))
     longer = [ask("r1", F.substring_index("phrase", " ", -2)), ask("l2", F.substring_index("phrase", " ", 2)), ask("r2", tail)]
     asked = F.when(F.col("three"), F.array(ask("l1", head), *longer)).otherwise(F.array(ask("l1", head), ask("r1", tail)))
     answers = _composed(candidates.select("lang", "phrase", "a", F.explode(asked).alias("_a")).select("lang", "phrase", "a", "_a.*"), counts, parts)
     sides = {s: F.max(F.when(F.col("side") == s, F.col("found"))).alias(s) for s in ("l1", "r1", "l2", "r2")}
     exact = "cast(cast(a as decimal(18,0)) * cast(a as decimal(18,0)) * 1000000 div (cast({0} as decimal(18,0)) * cast({1} as decimal(18,0))) as long)"
-    cut = lambda k: F.when(F.col(f"l{k}").isNotNull(), F.struct(F.expr(exact.format(f"l{k}", f"r{k}")).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")))
+    cut = lambda k: F.when(F.col(f"l{k}").isNotNull(), F.struct(F.expr(exact.format(f"l{k}", f"r{k}")).alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")))
     scored = answers.groupBy("lang", "phrase", "a").agg(*sides.values()).withColumn("_c", F.least(cut(1), cut(2)))
 
     inner = F.explode(F.array(F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2)))

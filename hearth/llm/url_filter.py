@@ -79,7 +79,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """``(host, shape, template, pages, allowed, blocked)`` for every path shape
     of each host.  ``pages`` has ``host``, ``path`` and ``verdict``, which is
     NULL where no rule fits."""
-    count = lambda v: F.count(F.when(F.col("verdict") == v, 1))
+    count = lambda v: F.count(F.when(F.col("verdict") == v, 1))
     shapes = pages.groupBy("host", _shape(F.col("path")).alias("shape")).agg(
         F.count("*").alias("pages"), count("allow").alias("allowed"), count("block").alias("blocked")
     )

@@ -71,7 +71,7 @@ def nothing(spark):
 
 def _windows_gone(rows: list, size: int) -> list[tuple]:
     """Kept words of each row by literal comparison of all windows."""
-    key = lambda i: float("-inf") if i is None else i
+    key = lambda i: float("-inf") if i is None else i
     lowest: dict[tuple, float] = {}
     for i, text in rows:
         words = (text or "").split()
@@ -151,7 +151,7 @@ def test_benchmark_hits_equal_brute_force(spark, docs, nothing, monkeypatch):
     texts = dict(_texts())
     items = [("b", " ".join(texts[20].split()[5:40])), ("a", texts[30].upper()), ("a", "one two, three"), ("c", None), (None, "one"), ("d", "!?"), ("e", "once more")]
     asked = spark.createDataFrame(items, "item_id string, text string")
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     want = []
     for i, text in _texts():
         own, hit, names = words(text), set(), set()
@@ -275,7 +275,7 @@ def test_toxicity_network_gradient_and_held_out_texts(docs, nothing):
         assert (more - less) / 2e-5 == pytest.approx(slope[spot], rel=1e-4)
 
     chance = random.Random(4)
-    insult = lambda ws: [chance.choice(["zorkfool", "zorkling", "blatherskite"]) if chance.random() < 0.05 else w for w in ws] + ["zorkfool"]
+    insult = lambda ws: [chance.choice(["zorkfool", "zorkling", "blatherskite"]) if chance.random() < 0.05 else w for w in ws] + ["zorkfool"]
     texts, toxic = _labelled(chance, 800, insult)
     model = toxicity.fit(texts[:600], toxic[:600])
     assert ((model.scores([t.encode() for t in texts[600:]]) >= 0.5) == (toxic[600:] == 1)).mean() > 0.95

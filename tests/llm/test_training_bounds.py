@@ -23,7 +23,7 @@ def _docs(spark, count: int = 240):
 
 def test_labels_of_held_out_documents_change_nothing(spark):
     docs = _docs(spark)
-    held = lambda k: zlib.crc32(str(k).encode()) % 4 == 2
+    held = lambda k: zlib.crc32(str(k).encode()) % 4 == 2
     scores = []
     for wrong in (0, 1):
         labels = spark.createDataFrame([(k, wrong if held(k) else k % 2) for k in range(240)], "doc_id long, mark int")

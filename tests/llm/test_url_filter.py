@@ -46,7 +46,7 @@ def _expected(urls: list[str | None]) -> list[tuple]:
             ended = branches.pop(None, [])
             if ended:
                 below[host, way].extend(ended)
-            labels = lambda some, v: sum(rows[k][2][0] == v for k, _ in some)
+            labels = lambda some, v: sum(rows[k][2][0] == v for k, _ in some)
             total = [x for b in branches.values() for x in b]
             for part, some in branches.items():
                 n, rest = len(some), len(total) - len(some)
