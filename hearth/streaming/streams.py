@@ -22,6 +22,7 @@ from hearth.operators.relational import newest_version
 from hearth.plans import finance as fin
 from hearth.plans import location as loc
 from hearth.plans import work_hours as wh
+from hearth.sources.tables import read_if_exists
 from hearth.streaming.versions import VersionedTable
 
 
@@ -127,24 +128,33 @@ def device_states_stream(
 
 def note_commits_stream(
     spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
-    *, delay: str = "7 days", max_files: int | None = None, available_now: bool = True,
+    *, max_files: int | None = None, available_now: bool = True,
 ):
-    """Append each commit once: repeats of a hash within the event-time
-    watermark (committer date, ``delay``) are dropped by streaming state;
-    the file sink and checkpoint make the output exactly once."""
+    """Append each commit once, however late it lands: a micro-batch keeps one
+    row of each hash and leaves out the hashes that earlier ones stored.
+
+    A watermark would drop a commit that is much older than the newest when it
+    first lands, as after a branch is merged; the stored hashes have no such
+    limit, and only their column is read.  Each micro-batch has its own folder,
+    so one that is replayed writes the same commits again."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    commits = (
-        reader.parquet(landing)
-        .withWatermark("committer_date", delay)
-        .dropDuplicatesWithinWatermark(["hash"])
-        .drop("load_date")
-    )
-    return _run(
-        commits.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint),
-        available_now,
-    )
+    source = reader.parquet(landing).drop("load_date")
+    stored_schema = StructType(source.schema.fields).add("batch", "long")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        stored = read_if_exists(spark, sink, stored_schema).where(F.col("batch") != batch_id)
+        known = stored.select(F.col("hash").alias("_known"))
+        new = batch.dropDuplicates(["hash"]).join(known, F.col("hash").eqNullSafe(F.col("_known")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+
+    return _run(source.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint), available_now)
+
+
+def stored_commits(spark: SparkSession, sink: str) -> DataFrame:
+    """All commits that :func:`note_commits_stream` stored."""
+    return spark.read.parquet(sink).drop("batch")
 
 
 # ------------------------------------------------------------------ postings
