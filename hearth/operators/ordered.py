@@ -77,13 +77,27 @@ def _group_starts(rows: pa.RecordBatch, by: list[str]) -> np.ndarray:
     return changed
 
 
-def _make_scan(by: list[str], sums: list[_SumSpec], lags: dict[str, str]):
+def _running_min(values: pa.Array, group: np.ndarray, before: pa.Array | None) -> pa.Array:
+    """Smallest value of a group so far, NULLs left out.  ``before`` holds that
+    of the row before the first one, whose group is number 0.  Works on places in sorted
+    order, and so for text, dates and numbers alike."""
+    known = values if before is None else pa.concat_arrays([values, before])
+    rank = pc.rank(known, null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)
+    of_rank = pc.sort_indices(known, null_placement="at_end").to_numpy()
+    ranks, first = np.unique(rank[of_rank], return_index=True)
+    place = pd.Series(rank[: len(values)]).groupby(group).cummin().to_numpy()
+    if before is not None:
+        place = np.where(group == 0, np.minimum(place, rank[-1]), place)
+    return known.take(pa.array(of_rank[first[np.searchsorted(ranks, place)]]))
+
+
+def _make_scan(by: list[str], sums: list[_SumSpec], lags: dict[str, str], mins: dict[str, str]):
     """Per-partition scan: batches arrive in sorted order; groups are contiguous.
     Columns stay in Arrow, so dates of any year pass through; only the numbers
     to be summed become numpy arrays."""
 
     def scan(batches):
-        last, seq, totals = None, 0, {s.out: 0 for s in sums}
+        last, seq, totals, least = None, 0, {s.out: 0 for s in sums}, dict.fromkeys(mins)
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -105,6 +119,9 @@ def _make_scan(by: list[str], sums: list[_SumSpec], lags: dict[str, str]):
                 total = np.where(going_on, total + totals[s.out], total)
                 out["_lsum_" + s.out] = pa.array(total)
                 totals[s.out] = total[-1]
+            for name, src in mins.items():
+                low = _running_min(batch.column(src), group, least[name])
+                out["_lmin_" + name], least[name] = low, low.slice(n - 1)
             for name, src in lags.items():
                 before = rows.column(src).slice(0, n)
                 out["_lprev_" + name] = pc.if_else(pa.array(changed), pa.scalar(None, before.type), before)
@@ -123,6 +140,7 @@ def ordered_scan(
     seq: str | None = None,
     sums: dict[str, str] | None = None,
     lags: dict[str, str] | None = None,
+    mins: dict[str, str] | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add order-dependent columns to ``df``.
@@ -132,7 +150,9 @@ def ordered_scan(
     ``seq`` names a 1-based position, ``sums`` maps output names to columns
     summed from the group's first row up to and including the current one
     (exact for decimals and integers), ``lags`` maps output names to columns
-    whose previous value in the group is wanted (NULL on the group's first row).
+    whose previous value in the group is wanted (NULL on the group's first row),
+    and ``mins`` maps them to columns whose smallest value up to and including
+    the current row is wanted.
     Rows that tie on the whole order take an arbitrary but consistent order, so
     callers pass a total order.
     """
@@ -140,6 +160,7 @@ def ordered_scan(
     by = list(by)
     sums = sums or {}
     lags = lags or {}
+    mins = mins or {}
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_spec = [F.col(c).asc_nulls_first() for c in by] + list(order)
 
@@ -162,10 +183,11 @@ def ordered_scan(
     fields = list(ranged.schema.fields) + [StructField("_lseq", LongType())]
     for s in sum_specs:
         fields.append(StructField("_lsum_" + s.out, LongType() if s.kind == "long" else DoubleType()))
+    fields += [StructField("_lmin_" + k, df.schema[src].dataType) for k, src in mins.items()]
     for out_name, src in lags.items():
         fields.append(StructField("_lprev_" + out_name, df.schema[src].dataType))
     fields.append(StructField("_first", BooleanType()))
-    scanned = cut_lineage(ranged.mapInArrow(_make_scan(by, sum_specs, lags), StructType(fields)))
+    scanned = cut_lineage(ranged.mapInArrow(_make_scan(by, sum_specs, lags, mins), StructType(fields)))
 
     # One row per (partition, group): what the partition adds to the group.
     agg = [F.max("_lseq").alias("_cnt")]
@@ -173,6 +195,7 @@ def ordered_scan(
         agg.append(F.max_by(F.col("_lsum_" + s.out), F.col("_lseq")).alias("_tot_" + s.out))
     for out_name, src in lags.items():
         agg.append(F.max_by(F.col(src), F.col("_lseq")).alias("_last_" + out_name))
+    agg += [F.min(src).alias("_least_" + k) for k, src in mins.items()]
     # Local sums restart only at group changes inside a partition, and the
     # group's row with the largest local sequence holds its partition total.
     stats = scanned.groupBy("_pid", *by).agg(*agg)
@@ -184,6 +207,7 @@ def ordered_scan(
         F.lag("_pid").over(w).alias("_prior"),
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off_cnt"),
         *[F.sum("_tot_" + s.out).over(before).alias("_off_" + s.out) for s in sum_specs],
+        *[F.min("_least_" + k).over(before).alias("_below_" + k) for k in mins],
         *[F.lag("_last_" + k).over(w).alias("_carry_" + k) for k in lags],
     ).where(F.col("_prior").isNotNull())
     # At most one row per partition survives: only a partition's first group
@@ -212,4 +236,5 @@ def ordered_scan(
         result_cols.append(
             F.when(first_here, F.col("_carry_" + out_name)).otherwise(F.col("_lprev_" + out_name)).alias(out_name)
         )
+    result_cols += [F.least("_lmin_" + k, "_below_" + k).alias(k) for k in mins]
     return joined.select(*result_cols)

@@ -164,31 +164,6 @@ def product_price_history(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
-# Bits that hold the microseconds of a day.
-TIME_BITS = 37
-
-
-def _block(time: Column, bit: int) -> Column:
-    return F.shiftleft(F.shiftright(time, bit), 6) + F.lit(bit)
-
-
-def _blocks_of(time: Column) -> Column:
-    """Blocks of times that a time of day lies in: itself, and the upper half
-    of each larger block whose upper half holds it."""
-    halves = [F.when(F.shiftright(time, b).bitwiseAND(F.lit(1)) == 1, _block(time, b)) for b in range(TIME_BITS)]
-    return F.array_compact(F.array(F.shiftleft(time, 6) + F.lit(63), *halves))
-
-
-def _blocks_after(time: Column) -> Column:
-    """Blocks that together hold every time of day from ``time`` on, each in
-    exactly one of them: two times first differ in one bit, which the later has."""
-    halves = [
-        F.when(F.shiftright(time, b).bitwiseAND(F.lit(1)) == 0, _block(time.bitwiseOR(F.lit(1 << b)), b))
-        for b in range(TIME_BITS)
-    ]
-    return F.array_compact(F.array(F.shiftleft(time, 6) + F.lit(63), *halves))
-
-
 def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
     """``(receipt_id, posting_id)``: at most one posting per receipt.
 
@@ -204,9 +179,10 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
     purchase's time of day.  Postings are reduced to one row per (amount, day)
     with the smallest id and the first and last time, and each receipt probes
     its seven candidate days by an equi-join.  Only a receipt whose time lies
-    between the first and last posting of the day before needs more; it looks
-    into the blocks of :func:`_blocks_after`.  A price posted at many times of
-    a day therefore gives a receipt a bounded number of candidates.
+    between the first and last posting of the day before needs more: it is
+    sorted among that day's postings of its price, latest first, and takes the
+    smallest id so far.  A price posted at many times of a day therefore gives a
+    receipt no more candidates than any other.
     """
     p = postings.where(F.col("posting_at").isNotNull() & F.col("amount").isNotNull()).select(
         (-F.col("amount")).cast("decimal(19,2)").alias("_amt"),
@@ -236,16 +212,20 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
     )
     met = r.join(days, (r["_ramt"] == days["_amt"]) & (r["_cday"] == days["_pday"]))
     whole_day = (F.col("day_diff") >= 0) | (F.col("_rtod") <= F.col("_first"))
-    blocks = (
-        p.select("_amt", "_pday", "posting_id", F.explode(_blocks_of(F.col("_ptod"))).alias("_block"))
-        .groupBy("_amt", "_pday", "_block")
-        .agg(F.min("posting_id").alias("posting_id"))
+    asking = met.where(~whole_day & (F.col("_rtod") <= F.col("_last"))).select(
+        "_amt", "_pday", F.col("_rtod").alias("_tod"), F.lit(True).alias("_asks"), "receipt_id", "day_diff",
+        F.lit(None).cast("string").alias("posting_id"),
     )
-    later = (
-        met.where(~whole_day & (F.col("_rtod") <= F.col("_last")))
-        .select("receipt_id", "day_diff", "_amt", "_pday", F.explode(_blocks_after(F.col("_rtod"))).alias("_block"))
-        .join(blocks, ["_amt", "_pday", "_block"])
+    asked = p.join(asking.select("_amt", "_pday").distinct(), ["_amt", "_pday"], "left_semi").select(
+        "_amt", "_pday", F.col("_ptod").alias("_tod"), F.lit(False).alias("_asks"), "posting_id"
     )
+    # At one time of day postings come before receipts, which may claim them.
+    later = ordered_scan(
+        asking.unionByName(asked, allowMissingColumns=True),
+        [F.col("_tod").desc(), F.col("_asks").asc()],
+        by=["_amt", "_pday"],
+        mins={"_smallest": "posting_id"},
+    ).where("_asks").select("receipt_id", "day_diff", F.col("_smallest").alias("posting_id"))
     kept = ["receipt_id", "day_diff", "posting_id"]
     cand = met.where(whole_day).select(*kept).unionByName(later.select(*kept))
     return best_per_key(cand, ["receipt_id"], ["day_diff", "posting_id"], ["posting_id"])

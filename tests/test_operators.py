@@ -138,6 +138,20 @@ def test_ordered_scan_equals_window(spark, parts):
     assert sorted(map(tuple, glob_scan.collect()), key=str) == sorted(map(tuple, want_g.collect()), key=str)
 
 
+@pytest.mark.parametrize("batch", ["7", "10000"])
+def test_running_minimum_equals_window(spark, batch):
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["a", None, "hot", "hot"]), i, rnd.choice([None, "é", "Z", "", *map(str, range(500))])) for i in range(900)]
+    df = spark.createDataFrame([*rows, ("nothing", 1, None), ("nothing", 2, None)], "g string, id int, name string")
+    want = df.withColumn("low", F.min("name").over(Window.partitionBy("g").orderBy(F.desc("id"))))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = ordered_scan(df, [F.desc("id")], by=["g"], mins={"low": "name"}, num_partitions=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_ordered_scan_takes_dates_of_all_years(spark):
     days = ["0001-01-01", "1582-10-15", "1677-01-01", "2024-02-29", "2262-12-31", "9999-12-31", None]
     df = spark.createDataFrame([(k, d) for k, d in enumerate(days)], "id int, text string")
@@ -148,11 +162,18 @@ def test_ordered_scan_takes_dates_of_all_years(spark):
     assert text == [(k, k + 1, Decimal("1.50") * (k + 1), d, b and b + " 00:00:00", b) for k, (d, b) in enumerate(zip(days, before))]
 
 
-def test_nearest_equals_brute_force(spark):
+@pytest.mark.parametrize("spread", ["one country", "whole globe"])
+def test_nearest_equals_brute_force(spark, spread):
     rnd = random.Random(5)
     places = [(i, 55 + rnd.random() * 2, 10 + rnd.random() * 3) for i in range(400)]
     places += [(1000, 55.5, 11.0), (1001, 55.5, 11.0)]  # two places on one spot: the smaller id wins
     points = [(55 + rnd.random() * 2, 10 + rnd.random() * 3) for _ in range(200)] + [(55.5, 11.0), (70.0, -20.0)]
+    if spread == "whole globe":
+        places += [(2000 + i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(300)]
+        places += [(3000 + i, rnd.uniform(-20, -15), rnd.choice([-1, 1]) * rnd.uniform(179.9, 180)) for i in range(100)]
+        points += [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(300)]
+        points += [(rnd.uniform(-20, -15), rnd.choice([-1, 1]) * rnd.uniform(179.9, 180)) for _ in range(100)]
+        points += [(90.0, 0.0), (-90.0, 7.0), (0.0, 180.0), (0.0, -180.0)]
     pl = spark.createDataFrame(places, "address_id long, latitude double, longitude double")
     pt = spark.createDataFrame(points, "latitude_degrees double, longitude_degrees double")
     got = {(r[0], r[1]): r[2] for r in nearest(pt, pl).collect()}
@@ -172,6 +193,10 @@ def test_within_distance_equals_brute_force(spark):
     rnd = random.Random(9)
     zones = [(f"z{i}", 55 + rnd.random(), 11 + rnd.random()) for i in range(30)]
     pts = [(55 + rnd.random(), 11 + rnd.random()) for _ in range(3000)] + [(zones[0][1], zones[0][2])]
+    # On both sides of the 180 degree meridian, and at a pole.
+    zones += [("west", -17.0, 179.995), ("east", -17.01, -179.999), ("pole", 89.99, 20.0), ("nowhere", None, None)]
+    pts += [(-17.0 + rnd.uniform(-0.03, 0.03), rnd.choice([-1, 1]) * rnd.uniform(179.97, 180)) for _ in range(300)]
+    pts += [(rnd.uniform(89.97, 90), rnd.uniform(-180, 180)) for _ in range(300)] + [(-17.0, 180.0), (-17.0, -180.0)]
     z = spark.createDataFrame(zones, "name string, latitude double, longitude double")
     p = spark.createDataFrame(pts, "latitude_degrees double, longitude_degrees double").distinct()
     got = {tuple(r) for r in within_distance(p, z, 2000.0).collect()}
@@ -210,6 +235,7 @@ def test_diff_lines_follow_the_parsed_pairs(spark):
     )
     assert lines.exceptAll(pairs).count() == 0
     assert pairs.exceptAll(lines).count() == 0
+    assert "Exchange" not in lines._jdf.queryExecution().toString()
 
 
 def test_ledger_plan_has_no_cartesian_or_python_rows(spark):
@@ -297,7 +323,7 @@ def test_ledger_is_published_newest_first_in_its_own_order(spark):
     assert all(newer.balance == older.balance + newer.amount for newer, older in zip(rows, rows[1:]))
 
 
-def test_busy_price_gives_a_receipt_few_candidates(spark):
+def test_receipts_among_many_postings_of_one_price_and_day(spark):
     rng = random.Random(5)
     day, micros = dt.datetime(2024, 3, 4), 86_400_000_000
     times = [0, micros - 1, *(rng.randrange(micros) for _ in range(400))]
@@ -313,8 +339,6 @@ def test_busy_price_gives_a_receipt_few_candidates(spark):
     got = dict(map(tuple, fin.match_receipts(receipts, postings).collect()))
     want = {f"r{k}": min((f"{n:04}" for n, p in enumerate(times) if p >= t), default=None) for k, t in enumerate(bought)}
     assert got == {k: v for k, v in want.items() if v}
-    probes = receipts.select(F.size(fin._blocks_after(F.lit(1).cast("long"))).alias("n")).first().n
-    assert probes <= fin.TIME_BITS + 1
 
 
 def test_document_that_lands_with_an_empty_section_loses_its_old_rows(spark):
