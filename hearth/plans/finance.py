@@ -15,6 +15,7 @@ from hearth.functions.keys import date_key, surrogate_key, time_key
 from hearth.functions.text import join_labels, null_sentinel
 from hearth.operators.ordered import ordered_scan
 from hearth.operators.relational import best_per_key, left_lookup, newest_version, union_distinct
+from hearth.session import cut_lineage
 
 POSTING_COLUMNS = [
     "posting_id", "account_name", "posting_at", "description", "main_category", "category",
@@ -210,7 +211,8 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
         )
         .withColumn("_cday", F.date_add(F.col("_rday"), F.col("day_diff")))
     )
-    met = r.join(days, (r["_ramt"] == days["_amt"]) & (r["_cday"] == days["_pday"]))
+    # Stored once, as three steps below read it.
+    met = cut_lineage(r.join(days, (r["_ramt"] == days["_amt"]) & (r["_cday"] == days["_pday"])))
     whole_day = (F.col("day_diff") >= 0) | (F.col("_rtod") <= F.col("_first"))
     asking = met.where(~whole_day & (F.col("_rtod") <= F.col("_last"))).select(
         "_amt", "_pday", F.col("_rtod").alias("_tod"), F.lit(True).alias("_asks"), "receipt_id", "day_diff",
