@@ -82,6 +82,20 @@ NOTICES = {
         "No part of this publication may be reproduced without prior written permission of the publisher",
     ],
 }
+#: Titles of licence texts and short statements, which count only on lines that
+#: say little else.
+HEADINGS = {
+    "Apache-2.0": ["Apache License", "Apache License, Version 2.0", "License: Apache 2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "License: BSD"],
+    "CC-BY": ["Creative Commons Attribution 4.0 International", "License: CC BY 4.0"],
+    "CC-BY-NC": ["Creative Commons Attribution-NonCommercial 4.0 International", "License: CC BY-NC 4.0"],
+    "CC-BY-SA": ["Creative Commons Attribution-ShareAlike 4.0 International", "License: CC BY-SA 4.0"],
+    "CC0": ["CC0 1.0 Universal", "License: CC0"],
+    "GPL": ["GNU General Public License", "GNU General Public License, version 3", "License: GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1", "License: LGPL"],
+    "MIT": ["MIT License", "The MIT License", "License: MIT"],
+    "MPL-2.0": ["Mozilla Public License", "Mozilla Public License, version 2.0", "License: MPL 2.0"],
+}
 #: Made-up names that stand for licences the model does not know.
 OTHER_NAMES = ["Harbour", "Quillwort", "Zephyr", "Northwind", "Ostrea", "Larkspur", "Basalt", "Meridian"]
 OTHER_FORMS = [
@@ -89,6 +103,8 @@ OTHER_FORMS = [
     "Licensed under the {} License, Version 2.0",
     "This work is licensed under the {} Public License, version 3",
     "SPDX-License-Identifier: {}-1.0",
+    "{} License",
+    "License: {}",
 ]
 #: Sentences that hold words of the notices but grant nothing.
 ORDINARY = [
@@ -104,6 +120,7 @@ ORDINARY = [
     "He studied at MIT and worked on the Apache helicopter program",
     "The rights of the people are reserved for all who live here",
     "I forgot my license at home",
+    "She lost her license at MIT",
     "You need a license to drive and to marry",
     "It is a free country and this is the general opinion of the public",
 ]
@@ -134,7 +151,7 @@ def features_of(words: list[str]) -> set[str]:
 
 def _examples(chance: np.random.Generator, times: int) -> list[tuple[set[str], int]]:
     """Altered forms of all sentences: a few words lost, ordinary ones around."""
-    made = [(t, CLASSES.index(name)) for name, texts in NOTICES.items() for t in texts]
+    made = [(t, CLASSES.index(name)) for known in (NOTICES, HEADINGS) for name, texts in known.items() for t in texts]
     made += [(form.format(name), 1) for form in OTHER_FORMS for name in OTHER_NAMES]
     made += [(t, 0) for t in ORDINARY for _ in range(3)]
     out = []
@@ -184,12 +201,12 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``notices`` lists each notice found: ``paragraph``, the number of its line
     (from 0; of a wrapped notice the first line that names licence matters), its
-    family, the model's probability, and whether a known notice confirmed it; an
-    unconfirmed family is reported as ``unknown``.  Wrapped notices of one family
+    family, the model's probability of that family, and whether a known notice
+    confirmed it; an unconfirmed family is reported as ``unknown``.  Wrapped notices of one family
     without a blank line in between are one.  ``licences`` are the distinct
     families in order, and ``licence`` is the one with the highest probability.
     Texts without a notice, NULL and empty texts have empty lists and a NULL
-    licence."""
+    licence.  Time and memory grow in proportion to a text's lines."""
     weights, every = fit()
     zero = F.array(*[F.lit(x) for x in every])
     table = F.create_map(*[c for f, w in weights.items() for c in (F.lit(f), F.array(*map(F.lit, w)))])
@@ -209,7 +226,9 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         def choose(s: Column) -> Column:
             top = F.array_max(s)
             share = 1 / F.aggregate(s, F.lit(0.0), lambda total, x: total + F.exp(x - top))
-            return F.struct(F.element_at(names, F.array_position(s, top).cast("int")).alias("family"), share.alias("probability"))
+            unknown = share * F.exp(s[CLASSES.index(UNKNOWN)] - top)
+            family = F.element_at(names, F.array_position(s, top).cast("int"))
+            return F.struct(family.alias("family"), share.alias("probability"), unknown.alias("unknown"))
 
         return F.transform(F.array(scores), choose)[0]
 
@@ -224,8 +243,19 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 near = own if before is None else F.concat(F.slice(before, 1, size), own, F.slice(after, 1, size))
                 shared = F.size(F.array_intersect(near, F.array(*map(F.lit, notice))))
                 known = known | ((family == name) & (shared >= CONFIRMED * len(notice)))
+        for name, texts in HEADINGS.items() if before is None else ():
+            for t in texts:
+                title = words_of(t)
+                whole = F.size(F.array_intersect(own, F.array(*map(F.lit, title)))) == len(set(title))
+                known = known | ((family == name) & (F.size(own) <= len(title) + 3) & whole)
         return known
 
+    def counted(places: Column, size: Column) -> Column:
+        """For each of ``size`` lines, how many of the ascending ``places`` lie before it."""
+        ends = F.concat(places, F.array(size - 1))
+        starts = F.concat(F.array(F.lit(-1)), places)
+        return F.flatten(F.transform(F.zip_with(starts, ends, lambda a, b: b - a), lambda gap, k: F.array_repeat(k, gap)))
+
     names = F.array(*map(F.lit, CLASSES))
     lines = F.split(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), "\n")
     numbered = F.transform(lines, lambda line, k: F.struct(k.cast("long").alias("paragraph"), line.alias("line")))
@@ -245,9 +275,13 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # The other likely lines with their neighbours.  A line without words, or
     # with a notice of its own, ends what belongs together.
     nothing = F.array().cast("array<string>")
-    whole = F.transform(F.filter("_l", lambda p: p["sure"]), lambda p: p["paragraph"])
-    parts = F.transform("_t", lambda line, k: F.when(F.array_contains(whole, k.cast("long")), nothing).otherwise(words(line)))
-    rows = rows.withColumn("_w", F.when(F.exists("_l", lambda p: ~p["sure"]), parts).otherwise(F.array().cast("array<array<string>>")))
+    whole = F.transform(F.filter("_l", lambda p: p["sure"]), lambda p: p["paragraph"].cast("int"))
+    rows = rows.withColumn("_open", F.exists("_l", lambda p: ~p["sure"])).withColumn("_n", counted(whole, F.size("_t") + 1))
+    ended = F.zip_with(F.slice("_n", F.lit(1), F.size("_t")), F.slice("_n", F.lit(2), F.size("_t")), lambda a, b: b > a)
+    parts = F.zip_with("_t", ended, lambda line, sure: F.when(sure, nothing).otherwise(words(line)))
+    rows = rows.withColumn("_w", F.when(F.col("_open"), parts).otherwise(F.array().cast("array<array<string>>")))
+    blank = F.filter(F.transform("_w", lambda own, k: F.when(F.size(own) == 0, k)), lambda k: k.isNotNull())
+    rows = rows.withColumn("_b", counted(blank, F.size("_w")))
 
     def around(p: Column, back: bool) -> Column:
         """Up to ``REACH`` words next to a line, nearest first."""
@@ -265,19 +299,27 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows,
         "_l",
         wrapped=lambda p: F.coalesce(confirmed(p["own"], p["joined"]["family"], p["before"], p["after"]), F.lit(False)),
-        block=unless_sure(lambda p: F.size(F.filter(F.slice("_w", F.lit(1), p["paragraph"].cast("int")), lambda own: F.size(own) == 0))),
     )
+    # A one-element array holds the counts, so that they are made once and not for each line.
+    blocks = F.transform(F.array("_b"), lambda b: F.transform("_l", lambda p: F.get(b, p["paragraph"].cast("int"))))[0]
+    rows = rows.withColumn("_l", F.zip_with("_l", blocks, lambda p, block: p.withField("block", block)))
 
-    def reported(p: Column) -> Column:
+    def reported(p: Column, verdict: str) -> Column:
         sure = p["sure"] | p["wrapped"]
-        verdict = F.when(p["wrapped"], p["joined"]).otherwise(p["alone"])
-        family = F.when(sure, verdict["family"]).otherwise(F.lit(UNKNOWN))
-        return F.struct(p["paragraph"].alias("paragraph"), family.alias("family"), verdict["probability"].alias("probability"), sure.alias("confirmed"))
-
-    place = F.transform("_l", lambda p: F.when(p["wrapped"], F.concat_ws(" ", p["block"].cast("string"), p["joined"]["family"])).otherwise(F.lit("")))
-    rows = rows.withColumn("_p", place)
-    first = F.filter("_l", lambda p, k: F.when(p["wrapped"], F.array_position("_p", F.element_at("_p", k + 1)) == k + 1).otherwise(p["alone"]["family"] != NONE))
-    rows = rows.select("doc_id", F.transform(first, reported).alias("notices"))
+        family = F.when(sure, p[verdict]["family"]).otherwise(F.lit(UNKNOWN))
+        share = F.when(sure, p[verdict]["probability"]).otherwise(p[verdict]["unknown"])
+        return F.struct(p["paragraph"].alias("paragraph"), family.alias("family"), share.alias("probability"), sure.alias("confirmed"))
+
+    # Sorted by block and family, a wrapped notice follows the others that are one with it.
+    wrapped = F.transform(
+        F.filter("_l", lambda p: p["wrapped"]),
+        lambda p: F.struct(p["block"].alias("block"), p["joined"]["family"].alias("family"), reported(p, "joined").alias("notice")),
+    )
+    rows = rows.withColumn("_p", F.array_sort(wrapped))
+    before = F.concat(F.array(F.lit(None).cast(rows.schema["_p"].dataType.elementType)), F.col("_p"))
+    new = F.zip_with("_p", before, lambda p, q: F.when(~(p["block"].eqNullSafe(q["block"]) & p["family"].eqNullSafe(q["family"])), p["notice"]))
+    single = F.transform(F.filter("_l", lambda p: ~p["wrapped"] & (p["alone"]["family"] != NONE)), lambda p: reported(p, "alone"))
+    rows = rows.select("doc_id", F.array_sort(F.concat(F.filter(new, lambda n: n.isNotNull()), single)).alias("notices"))
     best = F.array_max(F.transform("notices", lambda n: F.struct(n["confirmed"].alias("c"), n["probability"].alias("p"), n["family"].alias("family"))))
     families = F.array_distinct(F.transform("notices", lambda n: n["family"]))
     return rows.select("doc_id", best["family"].alias("licence"), families.alias("licences"), "notices")

@@ -316,6 +316,27 @@ def test_licence_notices_with_unknown_and_ordinary_text(spark, docs, nothing):
     assert licences.licence_notices(docs).count() == len(_texts()) and licences.licence_notices(nothing).count() == 0
 
 
+def test_licence_headings_and_probabilities(spark):
+    apache = "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/"
+    gpl = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007"
+    texts = {
+        apache: "Apache-2.0", gpl: "GPL", "License: MIT": "MIT", "MIT License": "MIT", "BSD 3-Clause License": "BSD", "License: Apache-2.0": "Apache-2.0",
+        "Mozilla Public License Version 2.0": "MPL-2.0", "Tumbleweed License": "unknown", "She lost her license at MIT last year": None,
+    }
+    rows = licences.licence_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licence for r in rows} == dict(enumerate(texts.values()))
+    notices = [n for r in rows for n in r.notices]
+    assert all(n.confirmed == (n.family != "unknown") and (n.probability > 0.5 or not n.confirmed) for n in notices)
+
+
+def test_licence_notices_of_a_long_text(spark):
+    lines = ["You need a license to drive", "Released under the MIT License", "it is distributed under", "the Apache License, Version 2.0", ""]
+    texts = [(k, "\n".join(lines * n)) for k, n in enumerate([1, 10_000])]
+    short, long = licences.licence_notices(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [n.paragraph + 5 * k for k in range(10_000) for n in short.notices] == [n.paragraph for n in long.notices]
+    assert [n.family for n in short.notices] * 10_000 == [n.family for n in long.notices]
+
+
 def test_licence_notices_wrapped_over_lines(spark):
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
