@@ -93,7 +93,7 @@ HEADINGS = {
     "CC0": ["CC0 1.0 Universal", "License: CC0"],
     "GPL": ["GNU General Public License", "GNU General Public License, version 3", "License: GPL"],
     "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1", "License: LGPL"],
-    "MIT": ["MIT License", "The MIT License", "License: MIT"],
+    "MIT": ["MIT License", "License: MIT"],
     "MPL-2.0": ["Mozilla Public License", "Mozilla Public License, version 2.0", "License: MPL 2.0"],
 }
 #: Made-up names that stand for licences the model does not know.
@@ -232,10 +232,12 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return F.transform(F.array(scores), choose)[0]
 
-    def confirmed(own: Column, family: Column, before: Column | None = None, after: Column | None = None) -> Column:
+    def confirmed(own: Column, family: Column, before: Column | None = None, after: Column | None = None, line: Column | None = None) -> Column:
         """Whether ``own`` holds most words of one of the family's notices;
         ``before`` (nearest word first) and ``after`` are the words around it,
-        of which as many count as the notice has."""
+        of which as many count as the notice has.  Given its ``line``, ``own`` may
+        also be a heading, unless it goes on from the line before: that starts
+        with a small letter and a word that no heading has."""
         known = F.lit(False)
         for name, texts in NOTICES.items():
             for t in texts:
@@ -243,11 +245,12 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 near = own if before is None else F.concat(F.slice(before, 1, size), own, F.slice(after, 1, size))
                 shared = F.size(F.array_intersect(near, F.array(*map(F.lit, notice))))
                 known = known | ((family == name) & (shared >= CONFIRMED * len(notice)))
-        for name, texts in HEADINGS.items() if before is None else ():
+        for name, texts in HEADINGS.items() if line is not None else ():
             for t in texts:
                 title = words_of(t)
+                begins = ~line.rlike("^[^0-9A-Za-z]*[a-z]") | F.get(own, F.lit(0)).isin(title)
                 whole = F.size(F.array_intersect(own, F.array(*map(F.lit, title)))) == len(set(title))
-                known = known | ((family == name) & (F.size(own) <= len(title) + 3) & whole)
+                known = known | ((family == name) & (F.size(own) <= len(title) + 3) & whole & begins)
         return known
 
     def counted(places: Column, size: Column) -> Column:
@@ -270,7 +273,7 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Lines by themselves.
     rows = with_fields(rows, "_l", own=lambda p: words(p["line"]))
     rows = with_fields(rows, "_l", alone=lambda p: judged(p["own"]))
-    rows = with_fields(rows, "_l", sure=lambda p: confirmed(p["own"], p["alone"]["family"]))
+    rows = with_fields(rows, "_l", sure=lambda p: confirmed(p["own"], p["alone"]["family"], line=p["line"]))
 
     # The other likely lines with their neighbours.  A line without words, or
     # with a notice of its own, ends what belongs together.

@@ -321,7 +321,7 @@ def test_licence_headings_and_probabilities(spark):
     gpl = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007"
     texts = {
         apache: "Apache-2.0", gpl: "GPL", "License: MIT": "MIT", "MIT License": "MIT", "BSD 3-Clause License": "BSD", "License: Apache-2.0": "Apache-2.0",
-        "Mozilla Public License Version 2.0": "MPL-2.0", "Tumbleweed License": "unknown", "She lost her license at MIT last year": None,
+        "Mozilla Public License Version 2.0": "MPL-2.0", "Tumbleweed License": "unknown", "The MIT License (MIT)": "MIT", "title: x\nlicense: mit": "MIT", "She lost her license at MIT last year": None,
     }
     rows = licences.licence_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     assert {r.doc_id: r.licence for r in rows} == dict(enumerate(texts.values()))
