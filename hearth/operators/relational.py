@@ -13,6 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """A side of a join that grows with the data and so must not be broadcast.
+    Spark judges a table by its compressed files: one of a few megabytes can
+    hold millions of rows, which would all pass through the driver."""
+    return side.hint("merge")
+
+
 def left_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -21,6 +28,7 @@ def left_lookup(
     columns: dict[str, str],
     *,
     broadcast: bool = False,
+    grows: bool = False,
     salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left join that fetches ``columns`` (output name -> lookup column).
@@ -31,7 +39,8 @@ def left_lookup(
     such rows get a salted stand-in key spread over many tasks and a flag
     that no lookup row carries.  Repeated lookup keys multiply rows, as in
     any left join.  ``broadcast`` is only for lookups whose size is bounded
-    by construction; a broadcast join needs no salting.  ``salt_by`` names a
+    by construction; a broadcast join needs no salting.  ``grows`` is for those
+    that grow with the data: see :func:`shuffled`.  ``salt_by`` names a
     row id to salt from, so that a plan need not read every column for it.
     """
     right = lookup.select(
@@ -57,7 +66,7 @@ def left_lookup(
     cond = left["_lj_null"] == right["_lk_null"]
     for i in range(len(left_keys)):
         cond = cond & (left[f"_lj{i}"] == right[f"_lk{i}"])
-    joined = left.join(right, cond, "left")
+    joined = left.join(shuffled(right) if grows else right, cond, "left")
     return joined.drop("_lj_null", "_lk_null", *[f"_lj{i}" for i in range(len(left_keys))], *[f"_lk{i}" for i in range(len(right_keys))])
 
 

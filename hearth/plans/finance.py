@@ -14,7 +14,7 @@ from hearth.functions.dates import day_boundaries, micros_of_day, utc_wall_clock
 from hearth.functions.keys import date_key, surrogate_key, time_key
 from hearth.functions.text import join_labels, null_sentinel
 from hearth.operators.ordered import ordered_scan
-from hearth.operators.relational import best_per_key, left_lookup, newest_version, union_distinct
+from hearth.operators.relational import best_per_key, left_lookup, newest_version, shuffled, union_distinct
 from hearth.session import cut_lineage
 
 POSTING_COLUMNS = [
@@ -212,13 +212,13 @@ def match_receipts(receipts: DataFrame, postings: DataFrame) -> DataFrame:
         .withColumn("_cday", F.date_add(F.col("_rday"), F.col("day_diff")))
     )
     # Stored once, as three steps below read it.
-    met = cut_lineage(r.join(days, (r["_ramt"] == days["_amt"]) & (r["_cday"] == days["_pday"])))
+    met = cut_lineage(r.join(shuffled(days), (r["_ramt"] == days["_amt"]) & (r["_cday"] == days["_pday"])))
     whole_day = (F.col("day_diff") >= 0) | (F.col("_rtod") <= F.col("_first"))
     asking = met.where(~whole_day & (F.col("_rtod") <= F.col("_last"))).select(
         "_amt", "_pday", F.col("_rtod").alias("_tod"), F.lit(True).alias("_asks"), "receipt_id", "day_diff",
         F.lit(None).cast("string").alias("posting_id"),
     )
-    asked = p.join(asking.select("_amt", "_pday").distinct(), ["_amt", "_pday"], "left_semi").select(
+    asked = p.join(shuffled(asking.select("_amt", "_pday").distinct()), ["_amt", "_pday"], "left_semi").select(
         "_amt", "_pday", F.col("_ptod").alias("_tod"), F.lit(False).alias("_asks"), "posting_id"
     )
     # At one time of day postings come before receipts, which may claim them.
@@ -270,10 +270,11 @@ def fct_postings(postings: DataFrame, matches: DataFrame, receipts: DataFrame) -
     """
     with_counter = left_lookup(
         postings, postings, ["counter_posting_id"], ["posting_id"], {"counter_account_name": "account_name"},
-        salt_by=["posting_id"],
+        grows=True, salt_by=["posting_id"],
     )
     with_match = left_lookup(
-        with_counter, matches, ["posting_id"], ["posting_id"], {"_receipt_id": "receipt_id"}, salt_by=["posting_id"]
+        with_counter, matches, ["posting_id"], ["posting_id"], {"_receipt_id": "receipt_id"},
+        grows=True, salt_by=["posting_id"],
     )
     with_receipt = left_lookup(
         with_match,
@@ -281,6 +282,7 @@ def fct_postings(postings: DataFrame, matches: DataFrame, receipts: DataFrame) -
         ["_receipt_id"],
         ["receipt_id"],
         {"_merchant_key": "merchant_id", "_merchant_address": "merchant_address"},
+        grows=True,
         salt_by=["posting_id"],
     )
     merchant = F.concat(F.col("_merchant_key"), F.lit("|"), F.col("_merchant_address"))
