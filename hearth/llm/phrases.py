@@ -69,15 +69,16 @@ class Shard:
     """Words of some texts by language, on their way to phrase counts."""
 
     def __init__(self) -> None:
-        self.number: dict[bytes, int] = {_BREAK: 0}
+        self.number = transducers.numbering()
+        self.number[_BREAK]  # is 0
         self.runs: dict[bytes, list[np.ndarray]] = {}
         self.size = 0
 
     def add(self, lang: bytes, text: bytes) -> None:
-        number, runs = self.number, self.runs.setdefault(lang, [])
+        runs = self.runs.setdefault(lang, [])
         for some in _slices(text):
             words = some.replace(b"\n", b" A ").split()
-            runs.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+            runs.append(transducers.numbers_of(words, self.number).astype(np.int32))
         runs.append(np.zeros(1, np.int32))
         self.size += len(text)
 
@@ -177,22 +178,20 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, par
             yield from sent(shard)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def frequent(held: list[Transducer]) -> bytes:
-            return transducers.to_bytes(transducers.pruned(transducers.union(held), least))
-
-        now, held, new = None, [], 0
+        now, total, new, settled = None, None, 0, 0
         for some in batches:
             for part, content in zip(some.column("part").to_pylist(), some.column("content")):
-                if part != now and held:
-                    yield batch([(now, frequent(held))])
-                    held, new = [], 0
-                now = part
-                held.append(transducers.from_bytes(content.as_py()))
-                new += len(held[-1].word)
-                if len(held) > 1 and new > max(HELD_ARCS, len(held[0].word) // 2):
-                    held, new = [transducers.union(held)], 0
-        if held:
-            yield batch([(now, frequent(held))])
+                if part != now:
+                    if total:
+                        yield batch([(now, transducers.to_bytes(total.transducer(least)))])
+                    now, total, new, settled = part, transducers.Sum(), 0, 0
+                total.add(transducers.from_bytes(content.as_py()))
+                new += sum(len(x.up) for x in total.held[-1])
+                if new > max(HELD_ARCS, settled // 2):
+                    total.settle()
+                    new, settled = 0, sum(len(x.up) for x in total.held[0])
+        if total:
+            yield batch([(now, transducers.to_bytes(total.transducer(least)))])
 
     kind = "part int, content binary"
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,8 @@ looked up at once by binary search.
 
 from __future__ import annotations
 
-from itertools import chain
+from collections import defaultdict
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -38,12 +39,23 @@ class Transducer(NamedTuple):
     to: np.ndarray
 
 
-def _sums(key: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def numbering() -> defaultdict[bytes, int]:
+    """Numbers words in the order in which they are first looked up."""
+    return defaultdict(count(0).__next__)
+
+
+def numbers_of(words: list[bytes], number: defaultdict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+
+
+def _sums(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the sum of each one's counts, and the place of each row's key."""
-    distinct, place = np.unique(key, return_inverse=True)
-    order = np.argsort(place, kind="stable")
-    starts = np.searchsorted(place[order], np.arange(len(distinct)))
-    return distinct, np.add.reduceat(count[order], starts) if len(distinct) else count[:0], place
+    order = np.argsort(key)
+    key = key[order]
+    new = np.r_[True, key[1:] != key[:-1]][: len(key)]
+    starts, place = np.flatnonzero(new), np.empty(len(key), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return key[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0], place
 
 
 def from_levels(words: list[bytes], levels: list[Level]) -> Transducer:
@@ -87,44 +99,67 @@ def to_levels(t: Transducer) -> list[Level]:
         state = t.to[arcs]
 
 
+class Sum:
+    """Adds up the counts of transducers.  Their words are numbered once, and
+    the sum stays a list of sorted phrases until all are added."""
+
+    def __init__(self) -> None:
+        self.number = numbering()
+        self.held: list[list[Level]] = []
+
+    def add(self, t: Transducer) -> None:
+        word = numbers_of(t.words, self.number)
+        self.held.append([x._replace(word=word[x.word]) for x in to_levels(t)])
+
+    def settle(self) -> None:
+        """Sum what was added so far."""
+        each, levels = self.held, []
+        if len(each) < 2:
+            return
+        place = [np.zeros(1, np.int64)] * len(each)
+        for depth in range(max(map(len, each))):
+            has = [k for k, x in enumerate(each) if depth < len(x)]
+            # Places and words take 32 bits each.
+            key = np.concatenate([place[k][each[k][depth].up] << 32 | each[k][depth].word for k in has])
+            distinct, total, at = _sums(key, np.concatenate([each[k][depth].count for k in has]))
+            levels.append(Level(distinct >> 32, distinct & 0xFFFFFFFF, total))
+            for k, part in zip(has, np.split(at, np.cumsum([len(each[k][depth].up) for k in has])[:-1])):
+                place[k] = part
+        self.held = [levels]
+
+    def transducer(self, least: int = 0) -> Transducer:
+        """The phrases counted at least ``least`` times, and the beginnings of
+        those; phrases of one word, which name a part of the corpus, all stay."""
+        self.settle()
+        # Arcs are sorted by word, also if only one transducer was added.
+        levels, moved = [], np.zeros(1, np.int64)
+        for up, word, total in self.held[0]:
+            order = np.argsort(moved[up] << 32 | word)
+            levels.append(Level(moved[up][order], word[order], total[order]))
+            moved = np.empty(len(order), np.int64)
+            moved[order] = np.arange(len(order))
+        keep = [x.count >= least for x in levels]
+        keep[0][:] = True
+        for depth in range(len(levels) - 1, 0, -1):
+            keep[depth - 1][levels[depth].up[keep[depth]]] = True
+        out = [Level(*(x[keep[0]] for x in levels[0]))]
+        for depth in range(1, len(levels)):
+            moved = np.cumsum(keep[depth - 1]) - 1
+            up, word, total = (x[keep[depth]] for x in levels[depth])
+            if not len(up):
+                break
+            out.append(Level(moved[up], word, total))
+        used, word = np.unique(np.concatenate([x.word for x in out]), return_inverse=True)
+        names, words = list(self.number), np.split(word, np.cumsum([len(x.word) for x in out])[:-1])
+        return from_levels([names[k] for k in used.tolist()], [Level(x.up, w, x.count) for x, w in zip(out, words)])
+
+
 def union(several: list[Transducer]) -> Transducer:
     """One transducer for all phrases, with their counts summed."""
-    if len(several) == 1:
-        return several[0]
-    words = list(dict.fromkeys(chain.from_iterable(t.words for t in several)))
-    number = dict(zip(words, range(len(words))))
-    renamed = [np.fromiter(map(number.__getitem__, t.words), np.int64, len(t.words)) for t in several]
-    each = [to_levels(t) for t in several]
-    place, levels = [np.zeros(1, np.int64)] * len(several), []
-    for depth in range(max(map(len, each))):
-        has = [k for k, x in enumerate(each) if depth < len(x)]
-        # Places and words are 64 bits wide, so that their products fit.
-        key = np.concatenate([place[k][each[k][depth].up] * len(words) + renamed[k][each[k][depth].word] for k in has])
-        distinct, count, at = _sums(key, np.concatenate([each[k][depth].count for k in has]))
-        levels.append(Level(distinct // len(words), distinct % len(words), count))
-        for k, part in zip(has, np.split(at, np.cumsum([len(each[k][depth].up) for k in has])[:-1])):
-            place[k] = part
-    return from_levels(words, levels)
-
-
-def pruned(t: Transducer, least: int) -> Transducer:
-    """The phrases counted at least ``least`` times, and the beginnings of
-    those; phrases of one word, which name a part of the corpus, all stay."""
-    levels = to_levels(t)
-    keep = [x.count >= least for x in levels]
-    keep[0][:] = True
-    for depth in range(len(levels) - 1, 0, -1):
-        keep[depth - 1][levels[depth].up[keep[depth]]] = True
-    out = [Level(levels[0].up, levels[0].word, levels[0].count)]
-    for depth in range(1, len(levels)):
-        moved = np.cumsum(keep[depth - 1]) - 1
-        up, word, count = (x[keep[depth]] for x in levels[depth])
-        if not len(up):
-            break
-        out.append(Level(moved[up], word, count))
-    used, word = np.unique(np.concatenate([x.word for x in out]), return_inverse=True)
-    words = np.split(word, np.cumsum([len(x.word) for x in out])[:-1])
-    return from_levels([t.words[k] for k in used.tolist()], [Level(x.up, w, x.count) for x, w in zip(out, words)])
+    total = Sum()
+    for t in several:
+        total.add(t)
+    return total.transducer()
 
 
 class Lookup:
@@ -150,9 +185,25 @@ class Lookup:
         return count
 
 
+#: Arrays are stored byte by byte, the lowest of all numbers first, which
+#: packs small numbers well.
+_KINDS = ("<i4", "<i4", "<i8", "<i4")
+
+
+def _planes(x: np.ndarray, kind: str) -> bytes:
+    x = x.astype(kind)
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _numbers(x: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def to_bytes(t: Transducer) -> bytes:
     """A transducer whose words hold no line end."""
-    parts = [b"\n".join(t.words), *(x.astype(k).tobytes() for x, k in zip(t[1:], ("<i4", "<i4", "<i8", "<i4")))]
+    arrays = (np.diff(t.first, prepend=0), *t[2:])
+    parts = [b"\n".join(t.words), *(_planes(x, k) for x, k in zip(arrays, _KINDS))]
     return zstandard.ZstdCompressor(level=1).compress(np.array([*map(len, parts)], "<u8").tobytes() + b"".join(parts))
 
 
@@ -160,4 +211,5 @@ def from_bytes(content: bytes) -> Transducer:
     content = zstandard.ZstdDecompressor().decompress(content)
     ends = 40 + np.cumsum([0, *np.frombuffer(content, "<u8", 5)], dtype=np.int64)
     words, *arrays = (content[a:b] for a, b in zip(ends, ends[1:]))
-    return Transducer(words.split(b"\n"), *(np.frombuffer(x, k) for x, k in zip(arrays, ("<i4", "<i4", "<i8", "<i4"))))
+    fan, *others = (_numbers(x, k) for x, k in zip(arrays, _KINDS))
+    return Transducer(words.split(b"\n"), np.cumsum(fan), *others)

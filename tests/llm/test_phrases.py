@@ -81,3 +81,21 @@ def test_transducers_keep_and_sum_counts():
     assert np.array_equal(transducers.Lookup(whole).counts(paths), sums)
     assert sums[-1] == 4 * 20 * 30 and sums[-2] == 0
     assert len(each[0].word) < sum(len(x.up) for x in transducers.to_levels(each[0]))
+
+
+def test_sums_in_steps_equal_one_sum():
+    chance = random.Random(2)
+    total, shards = transducers.Sum(), []
+    for k in range(6):
+        shard = phrases.Shard()
+        shard.add(b"en", " ".join(chance.choice("abcdefg") for _ in range(200)).encode())
+        shards += [transducers.from_bytes(transducers.to_bytes(t)) for _, t in shard.transducers(1)]
+        total.add(shards[-1])
+        if k % 2:
+            total.settle()
+            assert len(total.held) == 1
+    paths = [[b"Aen", x, y] for x in b"a b c d e f g".split() for y in b"a b c d e f g".split()]
+    each = sum(transducers.Lookup(t).counts(paths) for t in shards)
+    assert np.array_equal(transducers.Lookup(total.transducer()).counts(paths), each)
+    frequent = transducers.Lookup(total.transducer(25)).counts(paths)
+    assert np.array_equal(frequent, np.where(each >= 25, each, frequent)) and 0 < np.count_nonzero(frequent) < len(paths)
