@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,6 @@ from hearth.llm.text import word_hashes
 from hearth.llm.transducers import Level, Lookup, Transducer
 from hearth.session import scratch_dir
 
-#: Longest phrase.
-LONGEST = 3
 #: Text that is counted before its transducers leave a task, in bytes, and
 #: text of one document that is read at once.
 SHARD_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
@@ -38,10 +37,9 @@ HELD_ARCS = 1 << 17
 #: tasks, which share the lookups of a very common word.
 COPIES = 8
 
-#: Punctuation and line ends that end a piece of text.
-_BREAKS = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
-#: Stands between pieces, and before a language's name; lower-cased words hold
-#: no capital letter.
+#: Punctuation and line ends that end a piece of text, and tabs.
+_BREAKS = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
+#: Stands before a language's name; lower-cased words hold no capital letter.
 _BREAK = b"A"
 
 
@@ -65,84 +63,129 @@ def _part(first: np.ndarray, second: np.ndarray | None, parts: int) -> np.ndarra
     return ((first ^ (first >> np.uint64(32))) % np.uint64(parts)).astype(np.int32)
 
 
+def _words(text: bytes) -> tuple[np.ndarray, pa.BinaryArray]:
+    """Numbers of a slice's words, from 1, with 0 before each piece, and the
+    distinct words."""
+    letters = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(letters) + 2, bool)
+    np.logical_and(letters != 32, letters != 10, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    ends = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(sizes, out=ends[1:])
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters[inside[1:-1]])])
+    words = words.dictionary_encode()
+    piece = np.cumsum(letters == 10, dtype=np.int32)[starts]
+    at = np.arange(1, len(starts) + 1)
+    at[1:] += np.cumsum(piece[1:] != piece[:-1])
+    run = np.zeros(len(starts) and at[-1] + 1, np.int32)
+    run[at] = words.indices.to_numpy() + 1
+    return run, words.dictionary
+
+
+def _numbered(several: list[pa.BinaryArray]) -> tuple[pa.BinaryArray, list[np.ndarray]]:
+    """All distinct words in order, and the place of each given word."""
+    words = pa.concat_arrays(several).dictionary_encode()
+    order = pc.array_sort_indices(words.dictionary)
+    rank = np.empty(len(order), np.int32)
+    rank[order.to_numpy()] = np.arange(len(order), dtype=np.int32)
+    return words.dictionary.take(order), np.split(rank[words.indices.to_numpy()], np.cumsum([*map(len, several)])[:-1])
+
+
+class _Places:
+    """Finds the places of chosen numbers below ``size`` among themselves."""
+
+    def __init__(self, size: int) -> None:
+        self.there, self.place = np.zeros(size, bool), np.empty(size, np.int64)
+
+    def of(self, *numbers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The distinct numbers in order, and the place of each one there."""
+        for x in numbers:
+            self.there[x] = True
+        distinct = np.flatnonzero(self.there)
+        self.there[distinct] = False
+        self.place[distinct] = np.arange(len(distinct))
+        return distinct, [self.place[x] for x in numbers]
+
+
 class Shard:
-    """Words of some texts by language, on their way to phrase counts."""
+    """Some texts by language, on their way to phrase counts."""
 
     def __init__(self) -> None:
-        self.number = transducers.numbering()
-        self.number[_BREAK]  # is 0
-        self.runs: dict[bytes, list[np.ndarray]] = {}
+        self.texts: dict[bytes, list[bytes]] = {}
         self.size = 0
 
     def add(self, lang: bytes, text: bytes) -> None:
-        runs = self.runs.setdefault(lang, [])
-        for some in _slices(text):
-            words = some.replace(b"\n", b" A ").split()
-            runs.append(transducers.numbers_of(words, self.number).astype(np.int32))
-        runs.append(np.zeros(1, np.int32))
+        self.texts.setdefault(lang, []).append(text)
         self.size += len(text)
 
     def transducers(self, parts: int) -> Iterator[tuple[int, Transducer]]:
         """One transducer for each part that has phrases."""
-        langs = sorted(self.runs)
-        names = sorted(self.number)
-        rank = np.empty(len(names), np.int64)
-        rank[np.fromiter(map(self.number.__getitem__, names), np.int64, len(names))] = np.arange(len(names))
-        hashes = word_hashes(names)
-        found = [_phrases(np.concatenate(self.runs[lang]), rank) for lang in langs]
-        # Levels of phrases of 1, 2 and 3 words over all languages: language,
-        # place of the beginning, last word, count, and the part it goes to.
-        levels, before = [], [0] * len(langs)
-        for depth in range(LONGEST):
-            lang = np.repeat(np.arange(len(langs), dtype=np.int32), [len(x[depth].up) for x in found])
-            up = np.concatenate([x[depth].up + np.int32(b) for x, b in zip(found, before)])
-            word, count = (np.concatenate([x[depth][c] for x in found]) for c in (1, 2))
-            before = np.cumsum([0, *(len(x[depth].up) for x in found)])[:-1].tolist()
-            if depth == 0:
-                part = _part(hashes[word], None, parts)
-            elif depth == 1:
-                part = _part(hashes[levels[0][2][up]], hashes[word], parts)
-            else:
-                part = levels[-1][4][up]
-            levels.append((lang, up, word, count, part))
-        orders = [np.argsort(x[4], kind="stable") for x in levels]
-        edges = [np.searchsorted(x[4][o], np.arange(parts + 1)) for x, o in zip(levels, orders)]
+        langs = sorted(self.texts)
+        read = [[_words(some) for some in _slices(b"\n".join(self.texts[lang]))] for lang in langs]
+        names, ranks = _numbered([pa.array([], pa.binary()), *(words for runs in read for _, words in runs)])
+        if not len(names):
+            return
+        ranks, hashes = iter(ranks[1:]), word_hashes(transducers.spelt(names))
+        # First words by language: language, word and count, and each word's place there.
+        spoken, first, place = [], [], []
+        run, gap = [], np.zeros(1, np.int32)
+        for lang, runs in enumerate(read):
+            # Words are numbered from 1 here too.
+            some = np.concatenate([gap, *(np.r_[gap, next(ranks) + np.int32(1)][x] for x, _ in runs)])
+            count = np.bincount(some, minlength=len(names) + 1)
+            count[0] = 0
+            there = np.flatnonzero(count)
+            at = np.zeros(len(count), np.int32)
+            at[there] = np.arange(len(there), dtype=np.int32) + np.int32(sum(map(len, first)))
+            run.append(some)
+            place.append(at[some])
+            first.append(there - 1)
+            spoken.append((np.full(len(there), lang), count[there]))
+        run, place, first = np.concatenate(run), np.concatenate(place), np.concatenate(first)
+        lang1, count1 = (np.concatenate(x) for x in zip(*spoken))
+        part1 = _part(hashes[first], None, parts)
+        ones = np.argsort(part1, kind="stable")
+        pairs, triples = _phrases(run, place, hashes, hashes[first], parts)
+        edges = [np.searchsorted(x, np.arange(parts + 1)).tolist() for x in (part1[ones], pairs[0])]
+        edges.append(np.searchsorted(triples[0], edges[1]).tolist())
+        words, firsts = _Places(len(names)), _Places(len(first))
         for part in range(parts):
-            ones, twos, threes = (o[e[part] : e[part + 1]] for o, e in zip(orders, edges))
-            if not len(ones) and not len(twos):
+            one, two, three = (slice(e[part], e[part + 1]) for e in edges)
+            if one.start == one.stop and two.start == two.stop:
                 continue
-            lang1, _, word1, count1, _ = levels[0]
             # First words are those counted here, and those of longer phrases.
-            first, counted = np.unique(np.r_[ones, levels[1][1][twos]], return_inverse=True)
-            own = np.zeros(len(first), np.int64)
-            own[counted[: len(ones)]] = count1[ones]
-            spoken, above = np.unique(lang1[first], return_inverse=True)
-            total = np.bincount(above, own, len(spoken)).astype(np.int64)
-            used, word = np.unique(np.r_[word1[first], levels[1][2][twos], levels[2][2][threes]], return_inverse=True)
-            words = [names[k] for k in used.tolist()] + [_BREAK + langs[k] for k in spoken.tolist()]
-            cuts = np.split(word, [len(first), len(first) + len(twos)])
-            tree = [Level(np.zeros(len(spoken), np.int64), len(used) + np.arange(len(spoken)), total), Level(above, cuts[0], own)]
-            if len(twos):
-                tree.append(Level(counted[len(ones) :], cuts[1], levels[1][3][twos]))
-            if len(threes):
-                tree.append(Level(np.searchsorted(twos, levels[2][1][threes]), cuts[2], levels[2][3][threes]))
-            yield part, transducers.from_levels(words, tree)
-
-
-def _phrases(run: np.ndarray, rank: np.ndarray) -> list[Level]:
-    """Sorted phrases of one to ``LONGEST`` words with their counts; ``run``
-    holds word numbers, and 0 between pieces."""
-    real, word = run > 0, rank[run]
-    at, out = np.flatnonzero(real), []
-    place = np.zeros(len(run), np.int64)
-    for depth in range(LONGEST):
-        if depth:
-            at = at[at + depth < len(run)]
-            at = at[real[at + depth]]
-        key, inverse, count = np.unique(place[at] * len(rank) + word[at + depth], return_inverse=True, return_counts=True)
-        out.append(Level(*(x.astype(np.int32) for x in (key // len(rank), key % len(rank), count))))
-        place[at] = inverse
-    return out
+            begin, (counted, begun) = firsts.of(ones[one], pairs[1][two])
+            own = np.zeros(len(begin), np.int64)
+            own[counted] = count1[ones[one]]
+            total = np.bincount(lang1[begin], own, len(langs)).astype(np.int64)
+            here = np.flatnonzero(np.bincount(lang1[begin], minlength=len(langs)))
+            used, word = words.of(first[begin], pairs[2][two], triples[1][three])
+            alphabet = pa.concat_arrays([names.take(pa.array(used)), pa.array([_BREAK + langs[k] for k in here.tolist()], pa.binary())])
+            tree = [Level(np.zeros(len(here), np.int64), len(used) + np.arange(len(here)), total[here]), Level(np.searchsorted(here, lang1[begin]), word[0], own)]
+            if two.start < two.stop:
+                tree.append(Level(begun, word[1], pairs[3][two]))
+            if three.start < three.stop:
+                tree.append(Level(triples[0][three] - two.start, word[2], triples[2][three]))
+            yield part, transducers.from_levels(alphabet, tree)
+
+
+def _phrases(run: np.ndarray, place: np.ndarray, hashes: np.ndarray, first: np.ndarray, parts: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Phrases of two words, sorted by part: part, place of the first word,
+    second word and count; and those of three words: place of the first two
+    words, third word and count.  ``run`` holds word numbers from 1, and 0
+    between pieces; ``hashes`` are those of all words, ``first`` of all first words."""
+    bits, high = len(hashes).bit_length(), len(first).bit_length()
+    real, word = run > 0, run.astype(np.int64) - 1
+    at = np.flatnonzero(real[:-1] & real[1:])
+    part = _part(first[place[at]], hashes[word[at + 1]], parts).astype(np.int64)
+    key = (part << high | place[at]) << bits | word[at + 1]
+    pair, above, count = np.unique(key, return_inverse=True, return_counts=True)
+    low = (1 << bits) - 1
+    pairs = pair >> (bits + high), pair >> bits & ((1 << high) - 1), pair & low, count
+    on = real[np.minimum(at + 2, len(run) - 1)] & (at + 2 < len(run))
+    triple, count = np.unique(above[on] << bits | word[at[on] + 2], return_counts=True)
+    return pairs, (triple >> bits, triple & low, count)
 
 
 def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, parts: int) -> DataFrame:
@@ -170,11 +213,13 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least: int, par
         shard = Shard()
         for some in batches:
             for lang, text in zip(some.column("lang"), some.column("text")):
-                shard.add(lang.as_py(), text.as_py())
-                if shard.size >= SHARD_BYTES:
-                    yield from sent(shard)
-                    shard = Shard()
-        if shard.runs:
+                lang, text = lang.as_py(), text.as_py()
+                for piece in _slices(text) if len(text) > SLICE_BYTES else [text]:
+                    shard.add(lang, piece)
+                    if shard.size >= SHARD_BYTES:
+                        yield from sent(shard)
+                        shard = Shard()
+        if shard.texts:
             yield from sent(shard)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,13 +251,13 @@ def _listed(counts: DataFrame) -> DataFrame:
         for some in batches:
             for content in some.column("content"):
                 t = transducers.from_bytes(content.as_py())
-                names, langs = [], []
+                words, names, langs = transducers.spelt(t.words), [], []
                 for depth, (up, word, count) in enumerate(transducers.to_levels(t)):
                     if depth == 0:
-                        langs, names = [t.words[k][1:] for k in word.tolist()], [b""] * len(word)
+                        langs, names = [words[k][1:] for k in word.tolist()], [b""] * len(word)
                     else:
                         langs = [langs[k] for k in up.tolist()]
-                        names = [(names[u] + b" " if depth > 1 else b"") + t.words[w] for u, w in zip(up.tolist(), word.tolist())]
+                        names = [(names[u] + b" " if depth > 1 else b"") + words[w] for u, w in zip(up.tolist(), word.tolist())]
                     there = pa.array(count > 0)
                     rows = {"lang": pa.array(langs, pa.binary()).cast(pa.string()), "phrase": pa.array(names, pa.binary()).cast(pa.string()), "a": pa.array(count)}
                     yield pa.record_batch(rows).filter(there)

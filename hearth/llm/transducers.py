@@ -9,11 +9,11 @@ looked up at once by binary search.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from hearth.llm.spans import spread
@@ -32,20 +32,17 @@ class Transducer(NamedTuple):
     """``first[s]`` to ``first[s + 1]`` are the arcs of state ``s``.  State 0
     has none; the last one is the start."""
 
-    words: list[bytes]
+    words: pa.BinaryArray
     first: np.ndarray
     word: np.ndarray
     count: np.ndarray
     to: np.ndarray
 
 
-def numbering() -> defaultdict[bytes, int]:
-    """Numbers words in the order in which they are first looked up."""
-    return defaultdict(count(0).__next__)
-
-
-def numbers_of(words: list[bytes], number: defaultdict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+def spelt(words: pa.BinaryArray) -> list[bytes]:
+    """Words, which hold no line end, as a list."""
+    whole = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pc.binary_join(whole, b"\n")[0].as_py().split(b"\n") if len(words) else []
 
 
 def _sums(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,7 +55,15 @@ def _sums(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return key[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0], place
 
 
-def from_levels(words: list[bytes], levels: list[Level]) -> Transducer:
+def _order(word: np.ndarray, count: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Arcs with the same word, count and target side by side."""
+    words, counts, states = (int(x.max()) + 1 for x in (word, count, to))
+    if words * counts * states < 1 << 63:
+        return np.argsort((word.astype(np.int64) * counts + count) * states + to)
+    return np.lexsort((to, count, word))
+
+
+def from_levels(words: pa.BinaryArray, levels: list[Level]) -> Transducer:
     """Build a transducer from sorted phrases, longest first: when a state is
     made, all states that it leads to are known."""
     sizes, parts, to = [np.zeros(1, np.int64)], [], np.zeros(len(levels[-1].up), np.int64)
@@ -76,10 +81,12 @@ def from_levels(words: list[bytes], levels: list[Level]) -> Transducer:
         made += len(many)
         one = np.flatnonzero(~arcs)
         if len(one):
-            order = one[np.lexsort((to[one], count[one], word[one]))]
-            new = np.r_[True, (np.diff(word[order]) != 0) | (np.diff(count[order]) != 0) | (np.diff(to[order]) != 0)]
+            order = one[_order(word[one], count[one], to[one])]
+            arc = word[order], count[order], to[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (arc[0][1:] != arc[0][:-1]) | (arc[1][1:] != arc[1][:-1]) | (arc[2][1:] != arc[2][:-1])
             state[up[order]] = made + np.cumsum(new) - 1
-            parts.append((word[order[new]], count[order[new]], to[order[new]]))
+            parts.append(tuple(x[new] for x in arc))
             sizes.append(np.ones(int(new.sum()), np.int64))
             made += int(new.sum())
         to = state
@@ -100,32 +107,34 @@ def to_levels(t: Transducer) -> list[Level]:
 
 
 class Sum:
-    """Adds up the counts of transducers.  Their words are numbered once, and
-    the sum stays a list of sorted phrases until all are added."""
+    """Adds up the counts of transducers.  The sum stays a list of sorted
+    phrases until all are added; words are numbered anew when it is settled."""
 
     def __init__(self) -> None:
-        self.number = numbering()
         self.held: list[list[Level]] = []
+        self.words: list[pa.BinaryArray] = []
 
     def add(self, t: Transducer) -> None:
-        word = numbers_of(t.words, self.number)
-        self.held.append([x._replace(word=word[x.word]) for x in to_levels(t)])
+        self.held.append(to_levels(t))
+        self.words.append(t.words)
 
     def settle(self) -> None:
         """Sum what was added so far."""
-        each, levels = self.held, []
-        if len(each) < 2:
+        if len(self.held) < 2:
             return
+        words = pa.concat_arrays(self.words).dictionary_encode()
+        number = np.split(words.indices.to_numpy(), np.cumsum([*map(len, self.words)])[:-1])
+        each, levels = self.held, []
         place = [np.zeros(1, np.int64)] * len(each)
         for depth in range(max(map(len, each))):
             has = [k for k, x in enumerate(each) if depth < len(x)]
             # Places and words take 32 bits each.
-            key = np.concatenate([place[k][each[k][depth].up] << 32 | each[k][depth].word for k in has])
+            key = np.concatenate([place[k][each[k][depth].up] << 32 | number[k][each[k][depth].word] for k in has])
             distinct, total, at = _sums(key, np.concatenate([each[k][depth].count for k in has]))
             levels.append(Level(distinct >> 32, distinct & 0xFFFFFFFF, total))
             for k, part in zip(has, np.split(at, np.cumsum([len(each[k][depth].up) for k in has])[:-1])):
                 place[k] = part
-        self.held = [levels]
+        self.held, self.words = [levels], [words.dictionary]
 
     def transducer(self, least: int = 0) -> Transducer:
         """The phrases counted at least ``least`` times, and the beginnings of
@@ -150,8 +159,8 @@ class Sum:
                 break
             out.append(Level(moved[up], word, total))
         used, word = np.unique(np.concatenate([x.word for x in out]), return_inverse=True)
-        names, words = list(self.number), np.split(word, np.cumsum([len(x.word) for x in out])[:-1])
-        return from_levels([names[k] for k in used.tolist()], [Level(x.up, w, x.count) for x, w in zip(out, words)])
+        words = np.split(word, np.cumsum([len(x.word) for x in out])[:-1])
+        return from_levels(self.words[0].take(pa.array(used)), [Level(x.up, w, x.count) for x, w in zip(out, words)])
 
 
 def union(several: list[Transducer]) -> Transducer:
@@ -167,16 +176,17 @@ class Lookup:
 
     def __init__(self, t: Transducer):
         self.t = t
-        self.number = {w: k for k, w in enumerate(t.words)}
         self.arcs = np.repeat(np.arange(len(t.first) - 1), np.diff(t.first)) * len(t.words) + t.word
 
     def counts(self, phrases: list[list[bytes]]) -> np.ndarray:
         """The count of each phrase; 0 if the transducer does not accept it."""
         size = np.array([len(p) for p in phrases])
+        words = pc.index_in(pa.array([w for p in phrases for w in p], pa.binary()), value_set=self.t.words)
+        words, start = words.fill_null(-1).to_numpy().astype(np.int64), np.cumsum(size) - size
         state, count = np.full(len(phrases), len(self.t.first) - 2), np.zeros(len(phrases), np.int64)
         for depth in range(int(size.max(initial=0))):
             on = np.flatnonzero(size > depth)
-            word = np.array([self.number.get(phrases[k][depth], -1) for k in on.tolist()], np.int64)
+            word = words[start[on] + depth]
             key = state[on] * len(self.t.words) + word
             arc = np.minimum(np.searchsorted(self.arcs, key), max(0, len(self.arcs) - 1))
             there = (word >= 0) & (self.arcs[arc] == key) if len(self.arcs) else np.zeros(len(on), bool)
@@ -185,31 +195,35 @@ class Lookup:
         return count
 
 
-#: Arrays are stored byte by byte, the lowest of all numbers first, which
-#: packs small numbers well.
-_KINDS = ("<i4", "<i4", "<i8", "<i4")
-
-
-def _planes(x: np.ndarray, kind: str) -> bytes:
-    x = x.astype(kind)
-    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+def _planes(x: np.ndarray) -> list[np.ndarray]:
+    """The lowest byte of all numbers, then the next one, as far as any number
+    goes, which packs small numbers well."""
+    return [(x >> 8 * k).astype(np.uint8) for k in range((int(x.max(initial=0)).bit_length() + 7) // 8)]
 
 
-def _numbers(x: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    out = np.zeros(planes.shape[1], np.int64)
+    for k, plane in enumerate(planes):
+        out |= plane.astype(np.int64) << 8 * k
+    return out
 
 
 def to_bytes(t: Transducer) -> bytes:
-    """A transducer whose words hold no line end."""
-    arrays = (np.diff(t.first, prepend=0), *t[2:])
-    parts = [b"\n".join(t.words), *(_planes(x, k) for x, k in zip(arrays, _KINDS))]
-    return zstandard.ZstdCompressor(level=1).compress(np.array([*map(len, parts)], "<u8").tobytes() + b"".join(parts))
+    ends = np.frombuffer(t.words.buffers()[1], np.int32)[t.words.offset :][: len(t.words) + 1]
+    letters = memoryview(t.words.buffers()[2])[ends[0] : ends[-1]]
+    arrays = np.diff(ends), np.diff(t.first, prepend=0), *t[2:]
+    planes = [_planes(x) for x in arrays]
+    head = np.array([y for x, p in zip(arrays, planes) for y in (len(x), len(p))], "<u8")
+    return zstandard.ZstdCompressor(level=1).compress(b"".join([head, *(y for p in planes for y in p), letters]))
 
 
 def from_bytes(content: bytes) -> Transducer:
     content = zstandard.ZstdDecompressor().decompress(content)
-    ends = 40 + np.cumsum([0, *np.frombuffer(content, "<u8", 5)], dtype=np.int64)
-    words, *arrays = (content[a:b] for a, b in zip(ends, ends[1:]))
-    fan, *others = (_numbers(x, k) for x, k in zip(arrays, _KINDS))
-    return Transducer(words.split(b"\n"), np.cumsum(fan), *others)
+    at, arrays = 80, []
+    for size, planes in np.frombuffer(content, "<u8", 10).reshape(5, 2).tolist():
+        arrays.append(_numbers(np.frombuffer(content, np.uint8, size * planes, at).reshape(planes, size)))
+        at += size * planes
+    sizes, fan, *others = arrays
+    starts = np.cumsum(np.r_[0, sizes], dtype=np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(starts), pa.py_buffer(content).slice(at)])
+    return Transducer(words, np.cumsum(fan), *others)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -99,3 +100,15 @@ def test_sums_in_steps_equal_one_sum():
     assert np.array_equal(transducers.Lookup(total.transducer()).counts(paths), each)
     frequent = transducers.Lookup(total.transducer(25)).counts(paths)
     assert np.array_equal(frequent, np.where(each >= 25, each, frequent)) and 0 < np.count_nonzero(frequent) < len(paths)
+
+
+def test_sums_make_no_object_for_each_word():
+    shard = phrases.Shard()
+    shard.add(b"en", " ".join(f"w{k}" for k in range(20_000)).encode())
+    (content,) = (transducers.to_bytes(t) for _, t in shard.transducers(1))
+    before, total = sys.getallocatedblocks(), transducers.Sum()
+    for _ in range(2):
+        total.add(transducers.from_bytes(content))
+    total.settle()
+    assert sys.getallocatedblocks() - before < 2_000
+    assert transducers.Lookup(total.transducer()).counts([[b"Aen"], [b"Aen", b"w7", b"w8"]]).tolist() == [40_000, 2]
